@@ -21,6 +21,15 @@ CASES = {
     "event_summary_for_profiles": (reports.event_summary_for_profiles, reports.EVENT_SUMMARY_FOR_PROFILES_SQL),
     "project_overview": (reports.project_overview, reports.PROJECT_OVERVIEW_SQL),
     "segment_breakdown": (reports.segment_breakdown, reports.SEGMENT_BREAKDOWN_SQL),
+    "trend_daily": (trends.trend_daily, trends.TREND_DAILY_SQL),
+    "trend_compare_previous_period": (trends.trend_compare_previous_period,
+                                      trends.TREND_COMPARE_PREVIOUS_PERIOD_SQL),
+    "trend_in_project_timezone": (trends.trend_in_project_timezone, trends.TREND_IN_PROJECT_TIMEZONE_SQL),
+    "attribution_last_touch": (trends.attribution_last_touch, trends.ATTRIBUTION_LAST_TOUCH_SQL),
+    "attribution_first_touch": (trends.attribution_first_touch, trends.ATTRIBUTION_FIRST_TOUCH_SQL),
+    "cohort_retention": (trends.cohort_retention, trends.COHORT_RETENTION_SQL),
+    "funnel_conversion": (trends.funnel_conversion, trends.FUNNEL_CONVERSION_SQL),
+    "session_duration": (trends.session_duration, trends.SESSION_DURATION_SQL),
     "trend_people_actions_by_segment": (trends.trend_people_actions_by_segment,
                                         trends.TREND_PEOPLE_ACTIONS_BY_SEGMENT_SQL),
 }
