@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from eventlens.plans import reports, trends
+from eventlens.plans import history, reports, trends
 from tests.conftest import assert_same_rows, data_dir, duck
 
 CASES = {
@@ -21,6 +21,15 @@ CASES = {
     "event_summary_for_profiles": (reports.event_summary_for_profiles, reports.EVENT_SUMMARY_FOR_PROFILES_SQL),
     "project_overview": (reports.project_overview, reports.PROJECT_OVERVIEW_SQL),
     "segment_breakdown": (reports.segment_breakdown, reports.SEGMENT_BREAKDOWN_SQL),
+    "history_last_n": (history.history_last_n, history.HISTORY_LAST_N_SQL),
+    "history_aggregates": (history.history_aggregates, history.HISTORY_AGGREGATES_SQL),
+    "history_unique_values": (history.history_unique_values, history.HISTORY_UNIQUE_VALUES_SQL),
+    "history_top_values": (history.history_top_values, history.HISTORY_TOP_VALUES_SQL),
+    "history_is_recurring": (history.history_is_recurring, history.HISTORY_IS_RECURRING_SQL),
+    "history_by_property": (history.history_by_property, history.HISTORY_BY_PROPERTY_SQL),
+    "history_filtered_aggregate": (history.history_filtered_aggregate, history.HISTORY_FILTERED_AGGREGATE_SQL),
+    "running_history_aggregates": (history.running_history_aggregates, history.RUNNING_HISTORY_AGGREGATES_SQL),
+    "trailing_event_count": (history.trailing_event_count, history.TRAILING_EVENT_COUNT_SQL),
     "trend_daily": (trends.trend_daily, trends.TREND_DAILY_SQL),
     "trend_compare_previous_period": (trends.trend_compare_previous_period,
                                       trends.TREND_COMPARE_PREVIOUS_PERIOD_SQL),
