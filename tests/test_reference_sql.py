@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from eventlens.plans import history, reports, trends
+from eventlens.plans import history, profiles, reports, trends
 from tests.conftest import assert_same_rows, data_dir, duck
 
 CASES = {
@@ -30,6 +30,12 @@ CASES = {
     "history_filtered_aggregate": (history.history_filtered_aggregate, history.HISTORY_FILTERED_AGGREGATE_SQL),
     "running_history_aggregates": (history.running_history_aggregates, history.RUNNING_HISTORY_AGGREGATES_SQL),
     "trailing_event_count": (history.trailing_event_count, history.TRAILING_EVENT_COUNT_SQL),
+    "profile_lifetime": (profiles.profile_lifetime, profiles.PROFILE_LIFETIME_SQL),
+    "discover_profile_attributes": (profiles.discover_profile_attributes, profiles.DISCOVER_PROFILE_ATTRIBUTES_SQL),
+    "select_profiles_page": (profiles.select_profiles_page, profiles.SELECT_PROFILES_PAGE_SQL),
+    "join_profile_snapshot": (profiles.join_profile_snapshot, profiles.JOIN_PROFILE_SNAPSHOT_SQL),
+    "apply_project_policy": (profiles.apply_project_policy, profiles.APPLY_PROJECT_POLICY_SQL),
+    "load_event_table": (profiles.load_event_table, profiles.LOAD_EVENT_TABLE_SQL),
     "trend_daily": (trends.trend_daily, trends.TREND_DAILY_SQL),
     "trend_compare_previous_period": (trends.trend_compare_previous_period,
                                       trends.TREND_COMPARE_PREVIOUS_PERIOD_SQL),
