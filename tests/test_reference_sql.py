@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from eventlens.plans import history, profiles, reports, trends
+from eventlens.plans import formulas, history, profiles, reports, trends
 from tests.conftest import assert_same_rows, data_dir, duck
 
 CASES = {
@@ -36,6 +36,10 @@ CASES = {
     "join_profile_snapshot": (profiles.join_profile_snapshot, profiles.JOIN_PROFILE_SNAPSHOT_SQL),
     "apply_project_policy": (profiles.apply_project_policy, profiles.APPLY_PROJECT_POLICY_SQL),
     "load_event_table": (profiles.load_event_table, profiles.LOAD_EVENT_TABLE_SQL),
+    "scalar_math_formulas": (formulas.scalar_math_formulas, formulas.SCALAR_MATH_FORMULAS_SQL),
+    "scalar_time_formulas": (formulas.scalar_time_formulas, formulas.SCALAR_TIME_FORMULAS_SQL),
+    "amount_buckets": (formulas.amount_buckets, formulas.AMOUNT_BUCKETS_SQL),
+    "convert_units": (formulas.convert_units, formulas.CONVERT_UNITS_SQL),
     "trend_daily": (trends.trend_daily, trends.TREND_DAILY_SQL),
     "trend_compare_previous_period": (trends.trend_compare_previous_period,
                                       trends.TREND_COMPARE_PREVIOUS_PERIOD_SQL),
