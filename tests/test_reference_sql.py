@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from eventlens.plans import formulas, history, profiles, reports, trends
+from eventlens.plans import formulas, history, profiles, reports, segments, trends
 from tests.conftest import assert_same_rows, data_dir, duck
 
 CASES = {
@@ -40,6 +40,11 @@ CASES = {
     "scalar_time_formulas": (formulas.scalar_time_formulas, formulas.SCALAR_TIME_FORMULAS_SQL),
     "amount_buckets": (formulas.amount_buckets, formulas.AMOUNT_BUCKETS_SQL),
     "convert_units": (formulas.convert_units, formulas.CONVERT_UNITS_SQL),
+    "segment_by_profile_attribute": (segments.segment_by_profile_attribute,
+                                     segments.SEGMENT_BY_PROFILE_ATTRIBUTE_SQL),
+    "segment_by_event_count": (segments.segment_by_event_count, segments.SEGMENT_BY_EVENT_COUNT_SQL),
+    "segment_by_aggregate": (segments.segment_by_aggregate, segments.SEGMENT_BY_AGGREGATE_SQL),
+    "segment_events": (segments.segment_events, segments.SEGMENT_EVENTS_SQL),
     "trend_daily": (trends.trend_daily, trends.TREND_DAILY_SQL),
     "trend_compare_previous_period": (trends.trend_compare_previous_period,
                                       trends.TREND_COMPARE_PREVIOUS_PERIOD_SQL),
