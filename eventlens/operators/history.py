@@ -101,7 +101,7 @@ def trailing_count(events: DataFrame, marked, span_ms: int, chunk_ms: int = DAY_
     marks = ev.where(marked).select(*KEY, "event_ms", "event_id")
     marks = S.ranked(marks, list(KEY), [F.col("event_ms").asc(), F.col("event_id").asc()],
                      S.time_chunk("event_ms", chunk_ms), rank_col="c")
-    chunk = lambda t: F.floor(t / F.lit(chunk_ms)).cast("long")
+    chunk = S.chunk_fn(chunk_ms)
     upto = S.asof(ev, marks, list(KEY), F.col("event_ms"), F.col("event_ms"), chunk, ["c"],
                   tiebreak=[F.col("event_id")], backward=True, inclusive=True, prefix="upto_")
     before = S.asof(upto, marks, list(KEY), F.col("event_ms") - span_ms, F.col("event_ms"), chunk, ["c"],

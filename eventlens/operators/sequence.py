@@ -24,6 +24,13 @@ def time_chunk(col: str | Column, chunk_ms: int = DAY_MS) -> Column:
     return F.floor(c / F.lit(chunk_ms)).cast("long")
 
 
+def chunk_fn(chunk_ms: int = DAY_MS):
+    """A chunk mapping for epoch-millisecond times, for ``asof``."""
+    def chunk(t: Column) -> Column:
+        return F.floor(t / F.lit(chunk_ms)).cast("long")
+    return chunk
+
+
 def ranked(df: DataFrame, key: list[str], order: list[str], chunk: Column,
            sums: dict[str, Column] | None = None, rank_col: str = "seq") -> DataFrame:
     """Add the 1-based position of each row in its key's ``order``.

@@ -159,7 +159,7 @@ def attribution(spark: SparkSession, base: str, model: str = "last_touch", lookb
     spread over many tasks and no touch/conversion pairs are materialized.
     """
     touches, conversions = _touches_and_conversions(spark, base, touch, conversion, source_prop)
-    chunk = lambda t: F.floor(t / F.lit(chunk_ms)).cast("long")
+    chunk = S.chunk_fn(chunk_ms)
     if model == "last_touch":
         hit = S.asof(conversions, touches, list(KEY), F.col("event_ms"), F.col("event_ms"), chunk,
                      ["source", "event_ms"], tiebreak=[F.col("event_id")], backward=True, inclusive=False)
@@ -293,7 +293,7 @@ def session_duration(spark: SparkSession, base: str, gap_ms: int = 1_800_000, ch
     aggregation.
     """
     ev = events(spark, base).where(F.col("profile_id").isNotNull()).select(*KEY, "event_id", "event_ms")
-    chunk = lambda t: F.floor(t / F.lit(chunk_ms)).cast("long")
+    chunk = S.chunk_fn(chunk_ms)
     prev = S.asof(ev, ev.select(*KEY, "event_ms", "event_id"), list(KEY), F.col("event_ms"), F.col("event_ms"),
                   chunk, ["event_ms"], tiebreak=[F.col("event_id")], backward=True, inclusive=False, prefix="prev_")
     starts = prev.where(F.col("prev_event_ms").isNull()
