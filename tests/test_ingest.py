@@ -87,3 +87,30 @@ def test_dead_letters(spark):
     cut = I.decode_messages(spark.createDataFrame([(9, "x" + "é" * 6000)], "request_id long, body string")).first()
     assert cut.routed == "dead_letter" and len(cut.original_message.encode()) <= 10_000
     assert len(cut.original_message.encode()) >= 9_998
+
+
+def test_geo_enrichment_matches_brute_force(spark):
+    import bisect
+
+    from eventlens.plans import ingest
+    from tests.conftest import data_dir, duck
+
+    base = data_dir("sf0.01")
+    con = duck(base)
+    ranges = sorted(con.sql("SELECT ip_lo, ip_hi, country, region, city FROM ip_ranges").fetchall())
+    los = [r[0] for r in ranges]
+    want = []
+    for pid, proj, props, at, ip in con.sql(
+            "SELECT profile_id, project_id, props, updated_at, ip FROM profile_updates").fetchall():
+        h, private = _expected(ip)
+        out = json.loads(props)
+        if h is not None and not private:
+            i = bisect.bisect_right(los, h) - 1
+            if i >= 0 and h <= ranges[i][1]:
+                for k, v in zip(("country", "region", "city"), ranges[i][2:]):
+                    if v is not None:
+                        out[k] = v
+        want.append((pid, proj, at, ip, json.dumps(out, sort_keys=True)))
+    got = [(r.profile_id, r.project_id, r.updated_at, r.ip, json.dumps(json.loads(r.props_out), sort_keys=True))
+           for r in ingest.geo_enrich_profile_updates(spark, base).collect()]
+    assert sorted(got) == sorted(want)
