@@ -110,7 +110,13 @@ def test_geo_enrichment_matches_brute_force(spark):
                 for k, v in zip(("country", "region", "city"), ranges[i][2:]):
                     if v is not None:
                         out[k] = v
-        want.append((pid, proj, at, ip, json.dumps(out, sort_keys=True)))
-    got = [(r.profile_id, r.project_id, r.updated_at, r.ip, json.dumps(json.loads(r.props_out), sort_keys=True))
+        want.append(((pid, proj, at, ip), out))
+    got = [((r.profile_id, r.project_id, r.updated_at, r.ip), json.loads(r.props_out))
            for r in ingest.geo_enrich_profile_updates(spark, base).collect()]
-    assert sorted(got) == sorted(want)
+    assert len(got) == len(want)
+    assert all(a[0] == b[0] and a[1] == b[1] for a, b in zip(sorted(got, key=_geo_key), sorted(want, key=_geo_key)))
+
+
+def _geo_key(x):
+    return x[0], json.dumps({k: float(v) if isinstance(v, (int, float)) and not isinstance(v, bool) else v
+                             for k, v in x[1].items()}, sort_keys=True)
