@@ -114,11 +114,13 @@ def asof(probes: DataFrame, marks: DataFrame, key: list[str], probe_at: Column,
     rows = rows.withColumn("_near", near)
 
     # One row per (key, chunk) present on either side, with the chunk's
-    # extreme mark; carry the nearest one from other chunks.
-    ord_struct = F.struct(F.col("_t"), F.col("_tb"))
-    pick = F.max_by if backward else F.min_by
-    chunks = rows.groupBy(*key, "_chunk").agg(
-        pick(F.col("_m"), F.when(F.col("_m").isNotNull(), ord_struct)).alias("_edge"))
+    # extreme mark; carry the nearest one from other chunks. The rows are
+    # already clustered by (key, chunk) after the window, so this aggregate
+    # reuses that partitioning instead of scanning the input again.
+    edge = (F.last("_m", ignorenulls=True) if backward else F.first("_m", ignorenulls=True)).over(
+        w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    rows = rows.withColumn("_edge", edge)
+    chunks = rows.groupBy(*key, "_chunk").agg(F.first("_edge").alias("_edge"))
     wc = Window.partitionBy(*key).orderBy("_chunk")
     if backward:
         carry = F.last("_edge", ignorenulls=True).over(wc.rowsBetween(Window.unboundedPreceding, -1))
