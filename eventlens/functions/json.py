@@ -96,3 +96,31 @@ def boolean(bag: Column, key: str) -> Column:
 
 def text(bag: Column, key: str) -> Column:
     return as_text(member(bag, key))
+
+
+def json_path(keys: list[str]) -> str | None:
+    """A ``get_json_object`` path for nested keys; None when a key cannot be written in one."""
+    if any(("'" in k) or ("]" in k) or ("[" in k) for k in keys):
+        return None
+    return "$" + "".join(f"['{k}']" for k in keys)
+
+
+def written_text(text: Column, keys: list[str], value: Column) -> Column:
+    """JSON text of a value as the bag writes it: strings quoted and escaped, numbers
+    and objects in their written form; NULL when missing or JSON null.
+
+    ``value`` is the parsed variant of the same member (it decides the JSON
+    type); ``text`` is the bag's JSON text.
+    """
+    k = kind(value)
+    path = json_path(keys)
+    raw = F.get_json_object(text, path) if path else F.to_json(value)
+    return F.when(k == "string", F.to_json(value)).when(k.isNotNull() & (k != "null"), raw)
+
+
+def written_plain_text(text: Column, keys: list[str], value: Column) -> Column:
+    """As ``written_text`` but strings unquoted."""
+    k = kind(value)
+    path = json_path(keys)
+    raw = F.get_json_object(text, path) if path else F.to_json(value)
+    return F.when(k == "string", value.cast("string")).when(k.isNotNull() & (k != "null"), raw)

@@ -86,11 +86,13 @@ def _path_value(path: str):
         text = c.cast("string")
         return text, F.coalesce(text.try_cast("double"), F.when(c.isNotNull(), F.lit(float("nan")))), \
             F.lit(None).cast("boolean")
-    bags = {("event", "props"): "_ep", ("event", "ctx"): "_ec", ("profile", "props"): "_pp"}
+    bags = {("event", "props"): ("_ep", "props"), ("event", "ctx"): ("_ec", "ctx"),
+            ("profile", "props"): ("_pp", "_pp_text")}
     if len(parts) >= 3 and tuple(parts[:2]) in bags:
-        bag = F.col(bags[tuple(parts[:2])])
+        parsed, raw = bags[tuple(parts[:2])]
+        bag = F.col(parsed)
         var = F.try_variant_get(bag, "$" + "".join(J.key_path(k)[1:] for k in parts[2:]), "variant")
-        text = J.as_plain_text(var)
+        text = J.written_plain_text(F.col(raw), parts[2:], var)
         k = J.kind(var)
         number = F.when(text.isNull(), F.lit(None).cast("double")).when(
             k == "number", var.cast("double")).otherwise(
@@ -116,10 +118,11 @@ def with_bags(pairs: DataFrame, profiles: DataFrame | None) -> DataFrame:
     """Parse the event bags and, when given, attach the stored profile props."""
     out = pairs.withColumn("_ep", J.parse("props")).withColumn("_ec", J.parse("ctx"))
     if profiles is not None:
-        prof = profiles.dropDuplicates(list(KEY)).select(*KEY, J.parse("props").alias("_pp"))
+        prof = profiles.dropDuplicates(list(KEY)).select(*KEY, J.parse("props").alias("_pp"),
+                                                          F.col("props").alias("_pp_text"))
         out = out.join(prof, list(KEY), "left")
     else:
-        out = out.withColumn("_pp", F.lit(None).cast("variant"))
+        out = out.withColumn("_pp", F.lit(None).cast("variant")).withColumn("_pp_text", F.lit(None).cast("string"))
     return out
 
 
@@ -147,7 +150,7 @@ def constraint_filter(pairs: DataFrame, rules: list[Rule], profiles: DataFrame |
         cases = F.when(cond, pred) if cases is None else cases.when(cond, pred)
     b = with_bags(pairs, profiles if uses_profile(rules) else None)
     return (b.withColumn("_ok", cases.otherwise(F.lit(True))).where(F.col("_ok"))
-            .drop("_ok", "_ep", "_ec", "_pp"))
+            .drop("_ok", "_ep", "_ec", "_pp", "_pp_text"))
 
 
 def condition_names(spark: SparkSession, condition: str, fixed: T.StructType, max_names: int = 64) -> list[str] | None:
@@ -278,7 +281,7 @@ def _placeholder_value(path: str) -> Column:
     parts = path.split(".")
     if len(parts) == 3 and parts[0] == "event" and parts[1] in ("props", "ctx"):
         v = J.member(F.col("_ep" if parts[1] == "props" else "_ec"), parts[2])
-        return _escaped(J.as_plain_text(v))
+        return _escaped(J.written_plain_text(F.col(parts[1]), [parts[2]], v))
     return F.lit("")
 
 

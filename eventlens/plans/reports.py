@@ -364,3 +364,43 @@ def _fresh_dir(spark: SparkSession, purpose: str) -> str:
 
 def export_paths(out_dir: str) -> tuple[str, str]:
     return os.path.join(out_dir, "csv"), os.path.join(out_dir, "json")
+
+
+REPORT_CALENDAR_MONTH_SQL = with_events(f"""
+, b AS (SELECT project_id,
+          epoch_ms(timezone(timezone, date_trunc('month', timezone(timezone, make_timestamptz({NOW_MS} * 1000)))))
+            AS this_start,
+          epoch_ms(timezone(timezone, date_trunc('month', timezone(timezone, make_timestamptz({NOW_MS} * 1000)))
+            - INTERVAL 1 MONTH)) AS last_start
+        FROM projects),
+c AS (SELECT b.project_id,
+        count(e.event_id) FILTER (WHERE e.event_ms BETWEEN b.this_start AND {NOW_MS}) AS this_month,
+        count(e.event_id) FILTER (WHERE e.event_ms >= b.last_start AND e.event_ms < b.this_start) AS last_month
+      FROM b LEFT JOIN ev e USING (project_id) GROUP BY b.project_id)
+SELECT project_id, 'this_month' AS period, this_month AS events FROM c
+UNION ALL SELECT project_id, 'last_month', last_month FROM c""")
+
+
+EVENTS_OF_PROFILES_SQL = with_events("""
+, grp AS (SELECT DISTINCT project_id, profile_id FROM profiles
+          WHERE json_type(props, '$.tags') = 'ARRAY'
+            AND list_contains(json_extract_string(props, '$.tags[*]'), 'vip'))
+SELECT project_id, event_id, profile_id, event_name FROM ev
+WHERE EXISTS (SELECT 1 FROM grp g WHERE g.project_id = ev.project_id AND g.profile_id = ev.profile_id)""")
+
+
+PROFILE_TIMELINE_SQL = with_events(f"""
+, grp AS (SELECT DISTINCT project_id, profile_id FROM profiles WHERE {sql_str('props', 'plan')} = 'pro')
+SELECT project_id, CAST(epoch_ms(event_ms) AS DATE) AS bucket, count(*) AS count FROM ev
+WHERE event_ms BETWEEN {NOW_MS - 30 * DAY_MS} AND {NOW_MS} AND event_name IN ('page_view', 'purchase')
+  AND EXISTS (SELECT 1 FROM grp g WHERE g.project_id = ev.project_id AND g.profile_id = ev.profile_id)
+GROUP BY ALL""")
+
+
+TIMELINE_BY_EVENT_SQL = with_events(f"""
+, f AS (SELECT CAST(date_trunc('week', epoch_ms(event_ms)) AS DATE) AS bucket, event_name FROM ev
+        WHERE project_id = 'app-kestrel' AND event_ms BETWEEN {NOW_MS - 14 * DAY_MS} AND {NOW_MS}),
+c AS (SELECT bucket, event_name, count(*) AS n FROM f GROUP BY ALL)
+SELECT b.bucket, n.event_name, coalesce(c.n, 0) AS count
+FROM (SELECT DISTINCT bucket FROM f) b CROSS JOIN (SELECT DISTINCT event_name FROM f) n
+LEFT JOIN c ON c.bucket = b.bucket AND c.event_name = n.event_name""")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from eventlens.plans import formulas, history, profiles, reports, segments, trends
+from eventlens.plans import formulas, history, profiles, reports, segments, trends, triggers
 from tests.conftest import assert_same_rows, data_dir, duck
 
 CASES = {
@@ -45,6 +45,14 @@ CASES = {
     "segment_by_event_count": (segments.segment_by_event_count, segments.SEGMENT_BY_EVENT_COUNT_SQL),
     "segment_by_aggregate": (segments.segment_by_aggregate, segments.SEGMENT_BY_AGGREGATE_SQL),
     "segment_events": (segments.segment_events, segments.SEGMENT_EVENTS_SQL),
+    "report_calendar_month": (reports.report_calendar_month, reports.REPORT_CALENDAR_MONTH_SQL),
+    "events_of_profiles": (reports.events_of_profiles, reports.EVENTS_OF_PROFILES_SQL),
+    "profile_timeline": (reports.profile_timeline, reports.PROFILE_TIMELINE_SQL),
+    "timeline_by_event": (reports.timeline_by_event, reports.TIMELINE_BY_EVENT_SQL),
+    "resolve_property_paths": (profiles.resolve_property_paths, profiles.RESOLVE_PROPERTY_PATHS_SQL),
+    "match_rules": (triggers.match_rules, triggers.MATCH_RULES_SQL),
+    "fire_once_per_profile": (triggers.fire_once_per_profile, triggers.FIRE_ONCE_PER_PROFILE_SQL),
+    "expand_actions": (triggers.expand_actions, triggers.EXPAND_ACTIONS_SQL),
     "trend_daily": (trends.trend_daily, trends.TREND_DAILY_SQL),
     "trend_compare_previous_period": (trends.trend_compare_previous_period,
                                       trends.TREND_COMPARE_PREVIOUS_PERIOD_SQL),
