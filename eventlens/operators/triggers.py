@@ -26,8 +26,7 @@ from eventlens.functions import json as J
 from eventlens.functions import predicates as PR
 from eventlens.model import HISTORY_MAX_EVENTS, KEY
 from eventlens.operators import sequence as S
-from eventlens.operators.attributes import json_value_text, lenient_sql
-from eventlens.operators.profiles import json_scalar_text
+from eventlens.operators.attributes import lenient_sql
 from eventlens.operators.specs import broadcast_spec, collect_spec
 
 ENVELOPE = ("event_id", "project_id", "event_name", "cts", "sts", "profile_id")

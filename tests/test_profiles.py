@@ -75,3 +75,17 @@ def test_enrichment_matches_brute_force(spark, sf):
         u = [x for x in ups.get((p, pid), []) if x[0] <= sts]
         want = _merge((s[1], s[2]) if s else None, u)
         assert json.loads(r.profile_props) == want, (p, eid, pid)
+
+
+def test_computed_attributes_are_stored_on_profiles(spark):
+    from eventlens.plans import formulas
+
+    base = data_dir("sf0.01")
+    computed = {(r.project_id, r.profile_id, r.attr_name): r.value
+                for r in formulas.compute_profile_attributes(spark, base).collect()}
+    store = {(r.project_id, r.profile_id): json.loads(r.props)
+             for r in formulas.computed_profile_store(spark, base).collect()}
+    assert computed
+    for (project, profile, name), value in computed.items():
+        stored = store[(project, profile)][name]
+        assert (stored is None and value is None) or abs(stored - value) < 1e-9

@@ -175,3 +175,11 @@ def test_once_per_profile_respects_earlier_runs(spark):
     fired = all_runs.select("rule_id", "project_id", "profile_id")
     assert triggers.fire_once_per_profile(spark, base, fired).count() == 0
     assert all_runs.where(F.col("profile_id").isNull()).count() == 0
+
+
+def test_trigger_log_ids_are_unique_and_stable(spark):
+    base = data_dir("sf0.01")
+    first = {r.log_id: tuple(r)[1:] for r in triggers.trigger_log(spark, base).collect()}
+    again = {r.log_id: tuple(r)[1:] for r in triggers.trigger_log(spark, base).collect()}
+    assert first == again
+    assert len(first) == triggers.evaluate_trigger_rules(spark, base).count()
