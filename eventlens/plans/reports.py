@@ -12,8 +12,8 @@ from eventlens.functions import json as J
 from eventlens.model import DAY_MS, KEY, NOW_MS
 from eventlens.operators import reports as R
 from eventlens.operators.events import in_range, relative_bounds, utc_date
-from eventlens.plans.common import (events, known_profiles, profile_strings, sql_num, sql_str,
-                                    with_events)
+from eventlens.plans.common import (CANONICAL_EVENTS_SQL, events, known_profiles, profile_strings, sql_num,
+                                    sql_str, with_events)
 from eventlens.sources import tables
 
 

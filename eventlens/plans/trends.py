@@ -71,15 +71,22 @@ GROUP BY ALL""")
 
 
 def trend_compare_previous_period(spark: SparkSession, base: str, now_ms: int = NOW_MS,
-                                  days: int = 7) -> DataFrame:
-    """Daily actions in the last ``days`` days against the ``days`` days before.
+                                  days: int = 7, comparison: str = "previous_period") -> DataFrame:
+    """Daily actions in the last ``days`` days against an earlier period of equal length.
 
-    Day offset k counts whole days from the start of each period. Every
-    project with an event in either period gets a row for every k.
+    ``previous_period`` compares with the ``days`` days just before;
+    ``same_period_last_year`` with the same days 52 weeks earlier (weekdays
+    line up). Day offset k counts whole days from the start of each period.
+    Every project with an event in either period gets a row for every k.
     """
-    cur_lo, prev_lo = now_ms - days * DAY_MS, now_ms - 2 * days * DAY_MS
-    ev = events(spark, base).where((F.col("event_ms") >= prev_lo) & (F.col("event_ms") < now_ms))
-    current = F.col("event_ms") >= cur_lo
+    shift = {"previous_period": days, "same_period_last_year": 364}.get(comparison)
+    if shift is None:
+        raise ValueError(f"unknown comparison {comparison!r}")
+    cur_lo = now_ms - days * DAY_MS
+    prev_lo, prev_hi = cur_lo - shift * DAY_MS, now_ms - shift * DAY_MS
+    ms = F.col("event_ms")
+    ev = events(spark, base).where(((ms >= cur_lo) & (ms < now_ms)) | ((ms >= prev_lo) & (ms < prev_hi)))
+    current = ms >= cur_lo
     start = F.when(current, F.lit(cur_lo)).otherwise(F.lit(prev_lo))
     k = F.floor((F.col("event_ms") - start) / DAY_MS).cast("int")
     counts = ev.groupBy("project_id", k.alias("k")).agg(

@@ -89,3 +89,30 @@ def test_computed_attributes_are_stored_on_profiles(spark):
     for (project, profile, name), value in computed.items():
         stored = store[(project, profile)][name]
         assert (stored is None and value is None) or abs(stored - value) < 1e-9
+
+
+def test_byte_cap_keeps_the_newest_events_that_fit(spark):
+    from pyspark.sql import functions as F
+
+    from eventlens.operators import history as H
+    from eventlens.plans.history import retained_history
+
+    base = data_dir("sf0.01")
+    h = retained_history(spark, base)
+    sized = {(r.project_id, r.event_id): (r.profile_id, r.pos, r.size) for r in h.select(
+        "project_id", "event_id", "profile_id", "pos",
+        F.octet_length(H.serialized_event(h)).alias("size")).collect()}
+    cap = 5000
+    got = {(r.project_id, r.event_id) for r in H.byte_capped(h, cap).collect()}
+    by_key = {}
+    for (project, event_id), (profile, pos, size) in sized.items():
+        by_key.setdefault((project, profile), []).append((pos, event_id, size))
+    want = set()
+    for (project, _), rows in by_key.items():
+        total = 1
+        for pos, event_id, size in sorted(rows):
+            total += size + 1
+            if total > cap:
+                break
+            want.add((project, event_id))
+    assert got == want
