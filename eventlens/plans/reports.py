@@ -404,3 +404,7 @@ c AS (SELECT bucket, event_name, count(*) AS n FROM f GROUP BY ALL)
 SELECT b.bucket, n.event_name, coalesce(c.n, 0) AS count
 FROM (SELECT DISTINCT bucket FROM f) b CROSS JOIN (SELECT DISTINCT event_name FROM f) n
 LEFT JOIN c ON c.bucket = b.bucket AND c.event_name = n.event_name""")
+
+
+# The export holds exactly the 7-day event-count report.
+EXPORT_REPORT_SQL = REPORT_EVENT_COUNTS_SQL

@@ -48,6 +48,7 @@ CASES = {
     "segment_by_aggregate": (segments.segment_by_aggregate, segments.SEGMENT_BY_AGGREGATE_SQL),
     "segment_events": (segments.segment_events, segments.SEGMENT_EVENTS_SQL),
     "report_calendar_month": (reports.report_calendar_month, reports.REPORT_CALENDAR_MONTH_SQL),
+    "export_report": (reports.export_report, reports.EXPORT_REPORT_SQL),
     "events_of_profiles": (reports.events_of_profiles, reports.EVENTS_OF_PROFILES_SQL),
     "profile_timeline": (reports.profile_timeline, reports.PROFILE_TIMELINE_SQL),
     "timeline_by_event": (reports.timeline_by_event, reports.TIMELINE_BY_EVENT_SQL),
