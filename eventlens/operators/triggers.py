@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from eventlens.functions import json as J
 from eventlens.functions import predicates as PR
+from eventlens.functions.columns import let
 from eventlens.model import HISTORY_MAX_EVENTS, KEY
 from eventlens.operators import sequence as S
 from eventlens.operators.attributes import lenient_sql
@@ -77,32 +78,47 @@ def match_rules(events: DataFrame, rules: DataFrame) -> DataFrame:
     return joined.drop("_rp", "timeframe", "selected_event_names")
 
 
-def _path_value(path: str):
-    """(text, number, boolean) Columns for a rule path over event and profile columns."""
+def _leaf(path: str, op: str, value) -> Column:
+    """One rule leaf over a path of the event envelope, event bags or stored profile.
+
+    The member, its JSON type and its text are each bound once (``let``),
+    which keeps the generated code of large rule sets within JVM limits.
+    """
     parts = path.split(".")
     if len(parts) == 2 and parts[0] == "event" and parts[1] in ENVELOPE:
         c = F.col(parts[1])
-        text = c.cast("string")
-        return text, F.coalesce(text.try_cast("double"), F.when(c.isNotNull(), F.lit(float("nan")))), \
-            F.lit(None).cast("boolean")
+
+        def envelope_leaf(text: Column) -> Column:
+            number = F.coalesce(text.try_cast("double"), F.when(text.isNotNull(), F.lit(float("nan"))))
+            return _safe_leaf(text, number, F.lit(None).cast("boolean"), op, value)
+        return let(c.cast("string"), envelope_leaf)
     bags = {("event", "props"): ("_ep", "props"), ("event", "ctx"): ("_ec", "ctx"),
             ("profile", "props"): ("_pp", "_pp_text")}
-    if len(parts) >= 3 and tuple(parts[:2]) in bags:
-        parsed, raw = bags[tuple(parts[:2])]
-        bag = F.col(parsed)
-        var = F.try_variant_get(bag, "$" + "".join(J.key_path(k)[1:] for k in parts[2:]), "variant")
-        text = J.written_plain_text(F.col(raw), parts[2:], var)
-        k = J.kind(var)
-        number = F.when(text.isNull(), F.lit(None).cast("double")).when(
-            k == "number", var.cast("double")).otherwise(
-            F.coalesce(F.when(k == "string", var.cast("string")).try_cast("double"), F.lit(float("nan"))))
-        return text, number, J.as_boolean(var)
-    null = F.lit(None)
-    return null.cast("string"), null.cast("double"), null.cast("boolean")
-
-
-def _leaf(path: str, op: str, value) -> Column:
-    text, number, boolean = _path_value(path)
+    if len(parts) < 3 or tuple(parts[:2]) not in bags:
+        return F.lit(False)
+    parsed, raw = bags[tuple(parts[:2])]
+    keys = parts[2:]
+    var = F.try_variant_get(F.col(parsed), "$" + "".join(J.key_path(k)[1:] for k in keys), "variant")
+    json_path = J.json_path(keys)
+    written = F.get_json_object(F.col(raw), json_path) if json_path else None
+
+    def with_member(v: Column) -> Column:
+        def with_kind(k: Column) -> Column:
+            text = F.when(k == "string", v.cast("string")).when(
+                k.isNotNull() & (k != "null"), written if written is not None else F.to_json(v))
+
+            def with_text(t: Column) -> Column:
+                number = F.when(t.isNull(), F.lit(None).cast("double")).when(
+                    k == "number", v.cast("double")).otherwise(
+                    F.coalesce(F.when(k == "string", v.cast("string")).try_cast("double"), F.lit(float("nan"))))
+                boolean = F.when(k == "boolean", v.cast("boolean"))
+                return _safe_leaf(t, number, boolean, op, value)
+            return let(text, with_text)
+        return let(J.kind(v), with_kind)
+    return let(var, with_member)
+
+
+def _safe_leaf(text: Column, number: Column, boolean: Column, op: str, value) -> Column:
     try:
         return PR.rule_leaf(text, number, boolean, op, value)
     except ValueError:
