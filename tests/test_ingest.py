@@ -120,3 +120,23 @@ def test_geo_enrichment_matches_brute_force(spark):
 def _geo_key(x):
     return x[0], json.dumps({k: float(v) if isinstance(v, (int, float)) and not isinstance(v, bool) else v
                              for k, v in x[1].items()}, sort_keys=True)
+
+
+def test_ingest_outcomes_reconcile(spark):
+    from eventlens.plans import ingest
+    from tests.conftest import data_dir
+
+    base = data_dir("odd")
+    out = ingest.ingest_http_requests(spark, base).collect()
+    requests = spark.read.parquet(f"{base}/ingest_requests.parquet").count()
+    assert len(out) == requests == len({r.request_id for r in out})
+    for r in out:
+        assert (r.outcome == "rejected") == bool(r.errors)
+        assert (r.event_id is not None) == (r.outcome == "event")
+        if r.outcome == "profile_update":
+            assert r.profile_id is not None
+    quality = ingest.ingest_quality_daily(spark, base).collect()
+    accepted = sum(q.requests for q in quality if q.outcome != "rejected")
+    rejected_errors = sum(q.requests for q in quality if q.outcome == "rejected")
+    assert accepted == sum(1 for r in out if r.outcome != "rejected")
+    assert rejected_errors == sum(len(r.errors) for r in out if r.outcome == "rejected")
