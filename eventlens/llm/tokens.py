@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 from tokenizers import Tokenizer, models
@@ -19,9 +19,10 @@ from tokenizers import Tokenizer, models
 _SPACE = "\t-\r \x85\xa0  -     　"
 _LETTER = "A-Za-zÀ-ÖØ-öø-ÿ"
 #: A word with the white space before it. A word of plain letters also ends at a comma or full stop.
-PART = re.compile(f"[{_SPACE}]*(?:[{_LETTER}]+(?=[{_SPACE}.,]|\\Z)|[^{_SPACE}]+)|[{_SPACE}]+")
-#: Parts kept per worker; the store starts anew when it is full.
-MAX_PARTS = 300_000
+PART = re.compile(f" ?[{_LETTER}]++(?![^{_SPACE}.,])|[{_SPACE}]*+[^{_SPACE}]++|[{_SPACE}]++")
+_PLAIN = re.compile(f" ?[{_LETTER}]+")
+#: Parts kept per worker.
+MAX_PARTS = 600_000
 #: Words longer than this are encoded in halves.
 LONG = 2_000
 
@@ -35,6 +36,13 @@ def tokenizer(path: str) -> Tokenizer:
     return loaded
 
 
+def _byte_letters() -> dict[int, str]:
+    """The letter that byte-level vocabularies write for each byte: printable ones as they are, others from U+0100 on."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    rest = [b for b in range(256) if b not in plain]
+    return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(rest)}
+
+
 class HalvesEncoder:
     """Encodes one long word in halves that are joined again.
 
@@ -103,23 +111,41 @@ def encode_part(path: str, part: str, leaf: int = LONG) -> list[int]:
     return out
 
 
-class PartStore:
-    """What ``make`` returns for the ids of each part, kept for parts seen before."""
+class PartStore(dict):
+    """What ``make`` returns for the ids of each part, kept for parts seen before.
 
-    def __init__(self, path: str, make: Callable[[list[int]], object], leaf: int = LONG):
-        self.path, self.make, self.leaf, self.known = path, make, leaf, {}
+    When half of the room is full, the parts so far become the old ones. An old
+    part that is met again moves over, and the others go at the next such time.
+    """
 
-    def look_up(self, texts: Iterable[str | None]) -> list[list]:
+    def __init__(self, path: str, make: Callable[[list[int]], object], leaf: int = LONG):
+        super().__init__()
+        self.path, self.make, self.leaf, self.old = path, make, leaf, {}
+        self.whole = tokenizer(path)
+        self.model, self.letters = self.whole.model, _byte_letters()
+        # These tokenizers take a plain word as one piece, white space before it included or dropped.
+        self.lowers = self.whole.normalizer is not None
+
+    def __missing__(self, part: str) -> object:
+        found = self.old.get(part)
+        if found is None:
+            found = self.make(self._encode(part))
+        if len(self) >= MAX_PARTS // 2:
+            self.old = dict(self)
+            self.clear()
+        self[part] = found
+        return found
+
+    def _encode(self, part: str) -> list[int]:
+        """Plain words go straight to the model, which saves the search for places to split."""
+        if len(part) > self.leaf:
+            return encode_part(self.path, part, self.leaf)
+        if _PLAIN.fullmatch(part):
+            word = part.lstrip(" ").lower() if self.lowers else part
+            return [t.id for t in self.model.tokenize(word.encode().decode("latin-1").translate(self.letters))]
+        return self.whole.encode(part, add_special_tokens=False).ids
+
+    def look_up(self, texts: Iterable[str | None]) -> Iterator[list]:
         """For each text, the results of its parts in order. A null text has no parts."""
-        parts = [PART.findall(text) if text else [] for text in texts]
-        if len(self.known) > MAX_PARTS:
-            self.known = {}
-        new = list({p for ps in parts for p in ps} - self.known.keys())
-        short = [p for p in new if len(p) <= self.leaf]
-        for part, found in zip(short, tokenizer(self.path).encode_batch(short, add_special_tokens=False)):
-            self.known[part] = self.make(found.ids)
-        for part in new:
-            if len(part) > self.leaf:
-                self.known[part] = self.make(encode_part(self.path, part, self.leaf))
-        get = self.known.__getitem__
-        return [list(map(get, ps)) for ps in parts]
+        for text in texts:
+            yield list(map(self.__getitem__, PART.findall(text))) if text else []
