@@ -20,7 +20,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm.bloom import split_by
@@ -32,6 +32,9 @@ LENGTH = 200
 #: Bytes of a suffix that decide its place in the order.
 HEAD = 50
 BATCHES = 4
+#: Passages that are compared together before single ones are.
+GROUP = 12
+_RUNS = "print bigint, start int, n int, anchor int, head bigint, run bigint"
 _U = np.uint64
 
 
@@ -63,9 +66,10 @@ def _suffixes(length: int, head: int):
             of = texts.text_of(start)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("print").take(pa.array(of)), pa.array((start - texts.ends[of]).astype(np.int32)),
-                 pa.array(n.astype(np.int32)), pa.array(texts.fingerprints(anchor, anchor + head).astype(np.int64)),
+                 pa.array(n.astype(np.int32)), pa.array((anchor - texts.ends[of]).astype(np.int32)),
+                 pa.array(texts.fingerprints(anchor, anchor + head).astype(np.int64)),
                  pa.array(texts.fingerprints(start, start + n - 1 + length).astype(np.int64))],
-                ["print", "start", "n", "head", "run"])
+                ["print", "start", "n", "anchor", "head", "run"])
 
     return suffixes
 
@@ -90,59 +94,79 @@ class SuffixArrays:
         return twice
 
 
-def _passages(length: int):
-    """Fingerprints of all passages in the given runs of each text."""
+def _passages(length: int, step: int):
+    """Cut open runs into groups of at most ``step`` passages, by their distance to the anchor.
+
+    ``core`` is the fingerprint of what all passages of a whole group have in
+    common, ``run`` that of all their bytes. Without a repeated core no passage
+    is repeated, and with a repeated run all are. A group that reaches over an
+    end of the text has a ``run`` of its own.
+    """
     def passages(batches):
         for batch in pieces(batches):
             texts = Texts(batch.column("text"))
-            runs = batch.column("runs").to_pylist()
-            of = np.repeat(np.arange(len(runs)), [len(r) for r in runs])
-            flat = [(x["start"], x["n"], x["head"], x["times"]) for r in runs for x in r]
-            start, n, head, times = (np.array(c, np.int64) for c in zip(*flat))
+            runs = batch.column("runs")
+            of = np.repeat(np.arange(batch.num_rows), runs.value_lengths().to_numpy(zero_copy_only=False))
+            begin, n, anchor = (runs.flatten().field(c).to_numpy().astype(np.int64) for c in ("start", "n", "anchor"))
             row = np.repeat(np.arange(len(n)), n)
-            place = start[row] + np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
-            begin = texts.ends[of[row]] + place
-            prints = mix(texts.fingerprints(begin, begin + length) + head[row].astype(_U))
+            start = begin[row] + np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
+            group = (anchor[row] - start) // step
+            new = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (group[1:] != group[:-1])])[:len(row)])
+            row, start, group, n = row[new], start[new], group[new], np.diff(np.append(new, len(row)))
+            base, end = texts.ends[of[row]], texts.ends[of[row] + 1]
+            last = base + anchor[row] - group * step  # where the group's last passage begins
+            first = last - step + 1
+            core = texts.fingerprints(last, first + length)
+            inside = (first >= base) & (last + length <= end)
+            prints = batch.column("print").take(pa.array(of[row]))
+            run = np.where(inside, texts.fingerprints(np.where(inside, first, last), np.where(inside, last, first) + length),
+                           mix(prints.to_numpy().astype(_U) + mix(start.astype(_U))))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(prints.astype(np.int64)), batch.column("print").take(pa.array(of[row])),
-                 pa.array(place.astype(np.int32)), pa.array(times[row] > 1)], ["passage", "print", "start", "sure"])
+                [prints, *(pa.array(x.astype(np.int32)) for x in (start, n, anchor[row])),
+                 pa.array(core.astype(np.int64)), pa.array(run.astype(np.int64))],
+                ["print", "start", "n", "anchor", "head", "run"])
 
     return passages
 
 
+def _compared(runs: DataFrame, length: int, times: Column) -> tuple[DataFrame, DataFrame]:
+    """Spans of the runs that occur twice, and the runs that may still share some of their passages.
+
+    Those are the runs whose head also stands in other runs; of equal runs one is
+    enough. ``times`` counts the places where equal runs stand, beyond 1 if there are several.
+    """
+    kinds = saved(runs.groupBy("head", "run").agg(
+        times.alias("times"), F.min(F.struct("print", "start", "n", "anchor")).alias("one")), "runs")
+    spans = runs.join(kinds.where("times > 1").select("head", "run"), ["head", "run"], "left_semi").select(
+        "print", "start", (F.col("start") + F.col("n") - 1 + length).alias("stop"))
+    several = kinds.groupBy("head").agg(F.count("*").alias("runs")).where("runs > 1").select("head")
+    return spans, kinds.join(several, "head", "left_semi").select("one.*")
+
+
 def repeated_spans(documents: DataFrame, length: int = LENGTH, head: int = HEAD, batches: int = BATCHES) -> DataFrame:
     """``print`` of each text with repeated passages, and ``spans``: start and stop in bytes, which may overlap.
 
     ``documents`` has text and print, a 64-bit hash of the text. Equal texts have equal spans.
     """
-    suffixes = saved(documents.where("text is not null").mapInArrow(
-        _suffixes(length, head), "print bigint, start int, n int, head bigint, run bigint"), "suffixes")
+    suffixes = saved(documents.where("text is not null").mapInArrow(_suffixes(length, head), _RUNS), "suffixes")
     arrays, twice = SuffixArrays(), None
     for k in range(batches):
         found = arrays.add(suffixes.where(F.pmod("print", F.lit(batches)) == k).select("head"))
         twice = found if twice is None else twice.union(found)
     twice = saved(twice.distinct(), "repeated-heads")
     _, likely = split_by(suffixes, "head", twice)
-    likely = saved(likely.join(twice, "head", "left_semi"), "likely-repeats")
-
-    # A run that occurs twice is repeated from end to end.
-    runs = saved(likely.groupBy("head", "run").agg(
-        F.count("*").alias("times"), F.min(F.struct("print", "start", "n")).alias("one")), "runs")
-    whole = likely.join(runs.where("times > 1").select("head", "run"), ["head", "run"], "left_semi").select(
-        "print", "start", (F.col("start") + F.col("n") - 1 + length).alias("stop"))
-    # Other runs with the same head may share some of their passages, so these are compared one by one.
-    several = runs.groupBy("head").agg(F.count("*").alias("runs")).where("runs > 1").select("head")
-    open_runs = (runs.join(several, "head", "left_semi").groupBy("one.print")
-                 .agg(F.collect_list(F.struct("one.start", "one.n", "head", "times")).alias("runs")))
-    open_runs = saved(open_runs, "open-runs")
-    _, texts = split_by(documents, "print", open_runs.select("print"))
-    texts = texts.select("print", "text").join(open_runs, "print").dropDuplicates(["print"])
-    passages = saved(texts.mapInArrow(_passages(length), "passage bigint, print bigint, start int, sure boolean"), "passages")
-    again = passages.groupBy("passage").agg(F.count("*").alias("times")).where("times > 1").select("passage")
-    single = passages.where("not sure").join(again, "passage", "left_semi").select(
-        "print", "start", (F.col("start") + length).alias("stop"))
-    return whole.union(single).distinct().groupBy("print").agg(
-        F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
+    spans, rest = _compared(saved(likely.join(twice, "head", "left_semi"), "likely-repeats"), length, F.count("*"))
+    # In a text that repeats itself, groups of two anchors can be the same bytes at the same place.
+    place = F.struct("print", F.col("anchor") - F.floor((F.col("anchor") - F.col("start")) / F.col("step")) * F.col("step"))
+    # What whole runs don't settle is compared in groups of passages, and then one by one.
+    for step in (GROUP, 1):
+        rest = saved(rest.groupBy("print").agg(F.collect_list(F.struct("start", "n", "anchor")).alias("runs")), "open-runs")
+        _, texts = split_by(documents, "print", rest.select("print"))
+        texts = texts.select("print", "text").join(rest, "print").dropDuplicates(["print"])
+        found, rest = _compared(saved(texts.mapInArrow(_passages(length, step), _RUNS), "passages").withColumn("step", F.lit(step)),
+                                length, F.when(F.min(place) != F.max(place), 2).otherwise(1))
+        spans = spans.union(found)
+    return spans.distinct().groupBy("print").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
 
 
 def _cut(text: bytes, spans: list[dict]) -> tuple[list[bytes], int]:
