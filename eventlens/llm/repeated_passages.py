@@ -20,7 +20,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm.bloom import split_by
@@ -34,7 +34,7 @@ HEAD = 50
 BATCHES = 4
 #: Passages that are compared together before single ones are.
 GROUP = 12
-_RUNS = "print bigint, start int, n int, anchor int, head bigint, run bigint"
+_RUNS = "print bigint, start int, n int, anchor int, head bigint, run bigint, sure boolean"
 _U = np.uint64
 
 
@@ -68,8 +68,8 @@ def _suffixes(length: int, head: int):
                 [batch.column("print").take(pa.array(of)), pa.array((start - texts.ends[of]).astype(np.int32)),
                  pa.array(n.astype(np.int32)), pa.array((anchor - texts.ends[of]).astype(np.int32)),
                  pa.array(texts.fingerprints(anchor, anchor + head).astype(np.int64)),
-                 pa.array(texts.fingerprints(start, start + n - 1 + length).astype(np.int64))],
-                ["print", "start", "n", "anchor", "head", "run"])
+                 pa.array(texts.fingerprints(start, start + n - 1 + length).astype(np.int64)),
+                 pa.array(np.zeros(len(n), bool))], ["print", "start", "n", "anchor", "head", "run", "sure"])
 
     return suffixes
 
@@ -99,8 +99,9 @@ def _passages(length: int, step: int):
 
     ``core`` is the fingerprint of what all passages of a whole group have in
     common, ``run`` that of all their bytes. Without a repeated core no passage
-    is repeated, and with a repeated run all are. A group that reaches over an
-    end of the text has a ``run`` of its own.
+    is repeated, and with a repeated run all are. A group that its run cuts short
+    counts as different from all others. ``sure`` marks groups of runs that are
+    known to stand elsewhere too.
     """
     def passages(batches):
         for batch in pieces(batches):
@@ -108,39 +109,38 @@ def _passages(length: int, step: int):
             runs = batch.column("runs")
             of = np.repeat(np.arange(batch.num_rows), runs.value_lengths().to_numpy(zero_copy_only=False))
             begin, n, anchor = (runs.flatten().field(c).to_numpy().astype(np.int64) for c in ("start", "n", "anchor"))
+            sure = runs.flatten().field("sure").to_numpy(zero_copy_only=False)
             row = np.repeat(np.arange(len(n)), n)
             start = begin[row] + np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
             group = (anchor[row] - start) // step
             new = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (group[1:] != group[:-1])])[:len(row)])
             row, start, group, n = row[new], start[new], group[new], np.diff(np.append(new, len(row)))
-            base, end = texts.ends[of[row]], texts.ends[of[row] + 1]
-            last = base + anchor[row] - group * step  # where the group's last passage begins
+            last = texts.ends[of[row]] + anchor[row] - group * step  # where the group's last passage begins
             first = last - step + 1
             core = texts.fingerprints(last, first + length)
-            inside = (first >= base) & (last + length <= end)
+            whole = n == step
             prints = batch.column("print").take(pa.array(of[row]))
-            run = np.where(inside, texts.fingerprints(np.where(inside, first, last), np.where(inside, last, first) + length),
+            run = np.where(whole, texts.fingerprints(np.where(whole, first, last), last + length),
                            mix(prints.to_numpy().astype(_U) + mix(start.astype(_U))))
             yield pa.RecordBatch.from_arrays(
                 [prints, *(pa.array(x.astype(np.int32)) for x in (start, n, anchor[row])),
-                 pa.array(core.astype(np.int64)), pa.array(run.astype(np.int64))],
-                ["print", "start", "n", "anchor", "head", "run"])
+                 pa.array(core.astype(np.int64)), pa.array(run.astype(np.int64)), pa.array(sure[row])],
+                ["print", "start", "n", "anchor", "head", "run", "sure"])
 
     return passages
 
 
-def _compared(runs: DataFrame, length: int, times: Column) -> tuple[DataFrame, DataFrame]:
+def _compared(runs: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
     """Spans of the runs that occur twice, and the runs that may still share some of their passages.
 
-    Those are the runs whose head also stands in other runs; of equal runs one is
-    enough. ``times`` counts the places where equal runs stand, beyond 1 if there are several.
+    Those are the runs whose head also stands in other runs; of equal runs one is enough.
     """
     kinds = saved(runs.groupBy("head", "run").agg(
-        times.alias("times"), F.min(F.struct("print", "start", "n", "anchor")).alias("one")), "runs")
-    spans = runs.join(kinds.where("times > 1").select("head", "run"), ["head", "run"], "left_semi").select(
+        (F.bool_or("sure") | (F.count("*") > 1)).alias("twice"), F.min(F.struct("print", "start", "n", "anchor")).alias("one")), "runs")
+    spans = runs.join(kinds.where("twice").select("head", "run"), ["head", "run"], "left_semi").select(
         "print", "start", (F.col("start") + F.col("n") - 1 + length).alias("stop"))
     several = kinds.groupBy("head").agg(F.count("*").alias("runs")).where("runs > 1").select("head")
-    return spans, kinds.join(several, "head", "left_semi").select("one.*")
+    return spans, kinds.join(several, "head", "left_semi").select("one.*", F.col("twice").alias("sure"))
 
 
 def repeated_spans(documents: DataFrame, length: int = LENGTH, head: int = HEAD, batches: int = BATCHES) -> DataFrame:
@@ -155,16 +155,13 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH, head: int = HEAD,
         twice = found if twice is None else twice.union(found)
     twice = saved(twice.distinct(), "repeated-heads")
     _, likely = split_by(suffixes, "head", twice)
-    spans, rest = _compared(saved(likely.join(twice, "head", "left_semi"), "likely-repeats"), length, F.count("*"))
-    # In a text that repeats itself, groups of two anchors can be the same bytes at the same place.
-    place = F.struct("print", F.col("anchor") - F.floor((F.col("anchor") - F.col("start")) / F.col("step")) * F.col("step"))
+    spans, rest = _compared(saved(likely.join(twice, "head", "left_semi"), "likely-repeats"), length)
     # What whole runs don't settle is compared in groups of passages, and then one by one.
     for step in (GROUP, 1):
-        rest = saved(rest.groupBy("print").agg(F.collect_list(F.struct("start", "n", "anchor")).alias("runs")), "open-runs")
+        rest = saved(rest.groupBy("print").agg(F.collect_list(F.struct("start", "n", "anchor", "sure")).alias("runs")), "open-runs")
         _, texts = split_by(documents, "print", rest.select("print"))
         texts = texts.select("print", "text").join(rest, "print").dropDuplicates(["print"])
-        found, rest = _compared(saved(texts.mapInArrow(_passages(length, step), _RUNS), "passages").withColumn("step", F.lit(step)),
-                                length, F.when(F.min(place) != F.max(place), 2).otherwise(1))
+        found, rest = _compared(saved(texts.mapInArrow(_passages(length, step), _RUNS), "passages"), length)
         spans = spans.union(found)
     return spans.distinct().groupBy("print").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
 

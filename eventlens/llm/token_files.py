@@ -120,7 +120,9 @@ class Shard:
         number = self.hash.number(keys)
         known = number >= 0
         known[known] = self.prints[number[known]] == _prints(keys[known])
-        return np.where(known, self.order[np.where(known, number, 0)] if len(self.order) else -1, -1)
+        found = np.full(len(keys), -1, np.int64)
+        found[known] = self.order[number[known]]
+        return found
 
     def __getitem__(self, document: int) -> np.ndarray:
         return self.ids[self.places[document]:self.places[document + 1]]
