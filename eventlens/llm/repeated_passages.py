@@ -120,7 +120,7 @@ def _passages(length: int, step: int):
             core = texts.fingerprints(last, first + length)
             whole = n == step
             prints = batch.column("print").take(pa.array(of[row]))
-            run = np.where(whole, texts.fingerprints(np.where(whole, first, last), last + length),
+            run = np.where(whole, texts.fingerprints(np.where(whole, first, 0), np.where(whole, last + length, 0)),
                            mix(prints.to_numpy().astype(_U) + mix(start.astype(_U))))
             yield pa.RecordBatch.from_arrays(
                 [prints, *(pa.array(x.astype(np.int32)) for x in (start, n, anchor[row])),
