@@ -17,15 +17,21 @@ EVENT_COLUMNS = ("event_id", "project_id", "event_name", "cts", "sts", "profile_
 DEDUP_ORDER = ("sts", "cts", "event_name", "profile_id", "props", "ctx")
 
 
-def dedup_events(log: DataFrame) -> DataFrame:
+def dedup_events(log: DataFrame, upto: str = DEDUP_ORDER[-1]) -> DataFrame:
     """One row per (project_id, event_id): the least by DEDUP_ORDER, nulls last.
 
     The event id is close to unique, so the shuffle on (project_id, event_id)
     spreads evenly however skewed profiles or tenants are. ``row_number() == 1``
     lets Spark drop repeats map-side (window group limit) before the shuffle.
+
+    Rows that tie on the first columns of the order are equal in them, so a job
+    that reads none beyond ``upto`` gets the same values without the others,
+    and the scan leaves them out.
     """
+    order = DEDUP_ORDER[:DEDUP_ORDER.index(upto) + 1]
+    log = log.drop(*DEDUP_ORDER[len(order):])
     w = Window.partitionBy("project_id", "event_id").orderBy(
-        *[F.col(c).asc_nulls_last() for c in DEDUP_ORDER])
+        *[F.col(c).asc_nulls_last() for c in order])
     return (log.withColumn("_dup_rank", F.row_number().over(w))
             .where(F.col("_dup_rank") == 1)
             .drop("_dup_rank"))
@@ -40,9 +46,9 @@ def with_event_time(df: DataFrame) -> DataFrame:
     return df.withColumn("event_ms", F.coalesce(F.col("cts"), F.col("sts")))
 
 
-def canonical_events(log: DataFrame) -> DataFrame:
+def canonical_events(log: DataFrame, upto: str = DEDUP_ORDER[-1]) -> DataFrame:
     """Deduplicated events with ``event_ms``."""
-    return with_event_time(dedup_events(log))
+    return with_event_time(dedup_events(log, upto))
 
 
 def utc_date(ms: Column) -> Column:

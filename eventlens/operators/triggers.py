@@ -152,7 +152,7 @@ def constraint_filter(pairs: DataFrame, rules: list[Rule], profiles: DataFrame |
             .drop("_ok", "_ep", "_ec", "_pp", "_pp_text"))
 
 
-def condition_names(spark: SparkSession, condition: str, fixed: T.StructType, max_names: int = 64) -> list[str] | None:
+def condition_names(spark: SparkSession, condition: str, fixed: T.StructType) -> list[str] | None:
     """Property names a condition reads, found by letting Spark's analyzer report
     unresolved columns one at a time; None when the condition does not analyze."""
     names: list[str] = []
@@ -160,13 +160,13 @@ def condition_names(spark: SparkSession, condition: str, fixed: T.StructType, ma
     level = quiet.level
     quiet.setLevel(logging.CRITICAL)
     try:
-        return _discover(spark, condition, fixed, names, max_names)
+        return _discover(spark, condition, fixed, names)
     finally:
         quiet.setLevel(level)
 
 
-def _discover(spark, condition, fixed, names, max_names):
-    for _ in range(max_names):
+def _discover(spark, condition, fixed, names):
+    while True:
         schema = T.StructType(fixed.fields + [T.StructField(n, T.DoubleType()) for n in names])
         try:
             with lenient_sql(spark):
@@ -175,10 +175,9 @@ def _discover(spark, condition, fixed, names, max_names):
         except AnalysisException as e:
             params = e.getMessageParameters() or {}
             name = params.get("objectName")
-            if not name or not (e.getCondition() or "").startswith("UNRESOLVED_COLUMN"):
+            if not name or name.strip("`") in names or not (e.getCondition() or "").startswith("UNRESOLVED_COLUMN"):
                 return None
             names.append(name.strip("`"))
-    return None
 
 
 def condition_filter(pairs: DataFrame, history_events: DataFrame, rules: list[Rule],

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from eventlens.functions import json as J
 from eventlens.model import KEY
-from eventlens.operators.events import canonical_events
+from eventlens.operators.events import DEDUP_ORDER, canonical_events
 from eventlens.sources import tables
 
 
-def events(spark: SparkSession, base: str) -> DataFrame:
-    """Deduplicated events with ``event_ms``."""
-    return canonical_events(tables.event_log(spark, base))
+def events(spark: SparkSession, base: str, upto: str = DEDUP_ORDER[-1]) -> DataFrame:
+    """Deduplicated events with ``event_ms``; columns beyond ``upto`` in the dedup order are not read."""
+    return canonical_events(tables.event_log(spark, base), upto)
 
 
 def known_profiles(spark: SparkSession, base: str) -> DataFrame:

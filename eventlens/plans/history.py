@@ -142,7 +142,7 @@ WINDOW w AS (PARTITION BY project_id, profile_id ORDER BY sts, event_id ROWS BET
 def trailing_event_count(spark: SparkSession, base: str, event_name: str = "purchase",
                          span_ms: int = DAY_MS) -> DataFrame:
     """For every event, the profile's ``event_name`` events in the preceding 24 hours (inclusive)."""
-    ev = events(spark, base).select(*KEY, "event_id", "event_name", "event_ms")
+    ev = events(spark, base, "profile_id").select(*KEY, "event_id", "event_name", "event_ms")
     out = H.trailing_count(ev, F.col("event_name") == event_name, span_ms)
     return out.select("project_id", "event_id", "profile_id", F.col("trailing").cast("bigint").alias("purchases_24h"))
 

@@ -21,7 +21,7 @@ def report_event_counts(spark: SparkSession, base: str, now_ms: int = NOW_MS,
                         timeframe: str = "last_7_days") -> DataFrame:
     """Events per tenant and exact event name over a relative timeframe."""
     lo, hi = relative_bounds(timeframe, now_ms)
-    ev = events(spark, base).where(in_range(F.col("event_ms"), lo, hi))
+    ev = events(spark, base, "profile_id").where(in_range(F.col("event_ms"), lo, hi))
     return ev.groupBy("project_id", "event_name").agg(R.measure("count", None).alias("value"))
 
 
@@ -52,7 +52,7 @@ def report_unique_profiles(spark: SparkSession, base: str, now_ms: int = NOW_MS,
                            timeframe: str = "last_30_days") -> DataFrame:
     """Exact distinct profiles per tenant and event name; anonymous events do not count."""
     lo, hi = relative_bounds(timeframe, now_ms)
-    ev = events(spark, base).where(in_range(F.col("event_ms"), lo, hi))
+    ev = events(spark, base, "profile_id").where(in_range(F.col("event_ms"), lo, hi))
     return ev.groupBy("project_id", "event_name").agg(
         R.measure("count_unique", F.col("profile_id")).alias("value"))
 
@@ -98,7 +98,7 @@ SELECT project_id, value, count, CAST(row_number() OVER (PARTITION BY project_id
 
 def report_first_last_event(spark: SparkSession, base: str) -> DataFrame:
     """The earliest and latest event of every profile, by (event_ms, event_id)."""
-    ev = events(spark, base).where(F.col("profile_id").isNotNull())
+    ev = events(spark, base, "profile_id").where(F.col("profile_id").isNotNull())
     return R.first_last_rows(ev, list(KEY), ["event_ms", "event_id"],
                              ["event_id", "event_name", "event_ms"])
 
@@ -217,7 +217,7 @@ def report_calendar_month(spark: SparkSession, base: str, now_ms: int = NOW_MS)
         F.unix_millis(F.to_utc_timestamp(local_month, F.col("timezone"))).alias("this_start"),
         F.unix_millis(F.to_utc_timestamp(F.add_months(local_month, -1).cast("timestamp"),
                                          F.col("timezone"))).alias("last_start"))
-    ev = events(spark, base).select("project_id", "event_ms")
+    ev = events(spark, base, "profile_id").select("project_id", "event_ms")
     j = ev.join(bounds, "project_id", "inner")
     counts = j.groupBy("project_id").agg(
         F.count_if(in_range(F.col("event_ms"), F.col("this_start"), F.lit(now_ms))).alias("this_month"),
@@ -292,7 +292,7 @@ def timeline_by_event(spark: SparkSession, base: str, project_id: str = "app-kes
                       unit: str = "week") -> DataFrame:
     """One series per event name, zero-filled over every bucket seen in any series."""
     lo, hi = relative_bounds(timeframe, now_ms)
-    ev = events(spark, base).where((F.col("project_id") == project_id) & in_range(F.col("event_ms"), lo, hi))
+    ev = events(spark, base, "profile_id").where((F.col("project_id") == project_id) & in_range(F.col("event_ms"), lo, hi))
     counts = ev.groupBy(R.date_bucket(F.col("event_ms"), unit).alias("bucket"), "event_name").agg(
         F.count(F.lit(1)).alias("count"))
     return R.zero_filled(counts, "bucket", "event_name", "count")
@@ -300,7 +300,7 @@ def timeline_by_event(spark: SparkSession, base: str, project_id: str = "app-kes
 
 def project_overview(spark: SparkSession, base: str, now_ms: int = NOW_MS, active_days: int = 30) -> DataFrame:
     """Total events and profiles active in the last ``active_days`` days, per project."""
-    ev = events(spark, base)
+    ev = events(spark, base, "profile_id")
     active = in_range(F.col("event_ms"), now_ms - active_days * DAY_MS, now_ms)
     agg = ev.groupBy("project_id").agg(
         F.count(F.lit(1)).alias("total_events"),

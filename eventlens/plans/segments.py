@@ -28,7 +28,7 @@ def segment_by_event_count(spark: SparkSession, base: str, event_name: str = "pu
                            timeframe: str = "last_14_days", now_ms: int = NOW_MS) -> DataFrame:
     """Known profiles (snapshot or events) with no ``event_name`` event in the timeframe, zero counts included."""
     lo, hi = relative_bounds(timeframe, now_ms)
-    ev = events(spark, base).where(F.col("profile_id").isNotNull())
+    ev = events(spark, base, "profile_id").where(F.col("profile_id").isNotNull())
     candidates = known_profiles(spark, base).select(*KEY).unionByName(ev.select(*KEY)).distinct()
     did = ev.where((F.col("event_name") == event_name) & in_range(F.col("event_ms"), lo, hi)).select(*KEY)
     return candidates.join(did, list(KEY), "left_anti")

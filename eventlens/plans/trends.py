@@ -132,7 +132,7 @@ def trend_table_pivot(spark: SparkSession, base: str, unit: str = "week") -> Dat
 def trend_in_project_timezone(spark: SparkSession, base: str) -> DataFrame:
     """Daily event counts by each tenant's own IANA time zone (daylight saving applied)."""
     proj = tables.projects(spark, base).select("project_id", "timezone").dropDuplicates(["project_id"])
-    ev = events(spark, base).select("project_id", "event_ms").join(proj, "project_id", "inner")
+    ev = events(spark, base, "profile_id").select("project_id", "event_ms").join(proj, "project_id", "inner")
     return ev.groupBy("project_id", R.local_date(F.col("event_ms"), F.col("timezone")).alias("local_day")).agg(
         F.count(F.lit(1)).alias("count"))
 
@@ -214,11 +214,12 @@ def cohort_retention(spark: SparkSession, base: str, now_ms: int = NOW_MS, entry
     period, from period 0 to the week holding ``now``; 0 when nobody was.
     All steps are per-key aggregations with map-side combining.
     """
-    ev = events(spark, base).where(F.col("profile_id").isNotNull())
+    ev = events(spark, base, "profile_id").where(F.col("profile_id").isNotNull())
     week = R.date_bucket(F.col("event_ms"), "week")
     cohorts = (ev.where(F.col("event_name") == entry).groupBy(*KEY)
                .agg(F.min("event_ms").alias("first_ms"))
                .select(*KEY, R.date_bucket(F.col("first_ms"), "week").alias("cohort")))
+    cohorts = cohorts.where(F.col("cohort") <= F.to_date(F.date_trunc("week", F.timestamp_millis(F.lit(now_ms)))))
     active = ev.select(*KEY, week.alias("week")).distinct()
     last_week = F.to_date(F.date_trunc("week", F.timestamp_millis(F.lit(now_ms))))
     sizes = cohorts.groupBy("project_id", "cohort").agg(F.count(F.lit(1)).alias("size"))
@@ -258,7 +259,7 @@ def funnel_conversion(spark: SparkSession, base: str, steps=("page_view", "add_t
     window. Each step is a per-profile min joined back to that step's
     events only (AQE splits the partitions of very busy profiles).
     """
-    ev = events(spark, base).where(F.col("profile_id").isNotNull()).select(*KEY, "event_name", "event_ms")
+    ev = events(spark, base, "profile_id").where(F.col("profile_id").isNotNull()).select(*KEY, "event_name", "event_ms")
     reached = (ev.where(F.col("event_name") == steps[0]).groupBy(*KEY)
                .agg(F.min("event_ms").alias("t1")).withColumn("t", F.col("t1")))
     counts = [reached.groupBy("project_id").agg(F.count(F.lit(1)).alias("n")).withColumn("step", F.lit(1))]
@@ -299,7 +300,7 @@ def session_duration(spark: SparkSession, base: str, gap_ms: int = 1_800_000, ch
     not sorted in a single task; sessions are then a per-(profile, start)
     aggregation.
     """
-    ev = events(spark, base).where(F.col("profile_id").isNotNull()).select(*KEY, "event_id", "event_ms")
+    ev = events(spark, base, "profile_id").where(F.col("profile_id").isNotNull()).select(*KEY, "event_id", "event_ms")
     chunk = S.chunk_fn(chunk_ms)
     prev = S.asof(ev, ev.select(*KEY, "event_ms", "event_id"), list(KEY), F.col("event_ms"), F.col("event_ms"),
                   chunk, ["event_ms"], tiebreak=[F.col("event_id")], backward=True, inclusive=False, prefix="prev_")
