@@ -15,19 +15,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions import json as J
-from eventlens.model import DAY_MS, HISTORY_MAX_BYTES, HISTORY_MAX_EVENTS, KEY
+from eventlens.model import HISTORY_MAX_BYTES, HISTORY_MAX_EVENTS, KEY
 from eventlens.operators import sequence as S
 
 
-def retained(events: DataFrame, n: int = HISTORY_MAX_EVENTS, chunk_ms: int = DAY_MS) -> DataFrame:
+def retained(events: DataFrame, n: int = HISTORY_MAX_EVENTS, chunk_ms: int = S.CHUNK_MS) -> DataFrame:
     """The last ``n`` events of every identified profile, with ``pos`` (1 = newest).
 
     Anonymous events have no profile and no history.
     """
     ev = events.where(F.col("profile_id").isNotNull())
     newest_first = S.ranked(ev, list(KEY), [F.col("sts").desc(), F.col("event_id").desc()],
-                            -S.time_chunk("sts", chunk_ms), rank_col="pos")
-    return newest_first.where(F.col("pos") <= n).withColumn("pos", F.col("pos").cast("int"))
+                            -S.time_chunk("sts", chunk_ms), rank_col="pos", first=n)
+    return newest_first.withColumn("pos", F.col("pos").cast("int"))
 
 
 def serialized_event(df: DataFrame):
@@ -69,42 +69,45 @@ def top_n_values(history: DataFrame, value, n: int) -> DataFrame:
 
 
 def running_window(events: DataFrame, n: int = HISTORY_MAX_EVENTS, amount=None,
-                   chunk_ms: int = DAY_MS) -> DataFrame:
+                   chunk_ms: int = S.CHUNK_MS) -> DataFrame:
     """For every identified event: the size of its history window (the event and up
     to ``n - 1`` before it) and the sum of ``amount`` over that window.
 
-    Running sums are exact decimal prefix sums in arrival order; the window
-    total is the prefix at this event minus the prefix ``n`` events earlier,
-    found by an equi-join on (key, position). Work is linear in events, with
-    no per-row re-aggregation of a 1,000-row frame.
+    Positions are cut into blocks of ``n``. A window then covers the start of
+    one block up to the event, and the end of the block before it. Both sums
+    are running sums within a block, and the second is found by an equi-join on
+    (key, position). Nothing is subtracted, so very large and very small
+    amounts don't cancel out, and the work is linear in events.
     """
-    ev = events.where(F.col("profile_id").isNotNull())
-    amt = F.coalesce(amount.try_cast("decimal(38,9)"), F.lit(0).cast("decimal(38,9)"))
+    ev = events.where(F.col("profile_id").isNotNull()).withColumn("_amount", F.coalesce(amount.cast("double"), F.lit(0.0)))
     r = S.ranked(ev, list(KEY), [F.col("sts").asc(), F.col("event_id").asc()], S.time_chunk("sts", chunk_ms),
-                 sums={"_cum": amt}, rank_col="_seq")
-    lag = r.select(*KEY, (F.col("_seq") + n).alias("_seq"), F.col("_cum").alias("_cum_before"))
-    out = r.join(lag, [*KEY, "_seq"], "left")
+                 rank_col="_seq").withColumn("_block", F.floor((F.col("_seq") - 1) / n))
+    block = Window.partitionBy(*KEY, "_block").orderBy("_seq")
+    r = (r.withColumn("_to_here", F.sum("_amount").over(block.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+         .withColumn("_from_here", F.sum("_amount").over(block.rowsBetween(Window.currentRow, Window.unboundedFollowing))))
+    # A window that starts with its own block needs nothing from the block before.
+    before = r.where((F.col("_seq") - 1) % n != 0).select(
+        *KEY, (F.col("_seq") + n - 1).alias("_seq"), F.col("_from_here").alias("_before"))
+    out = r.join(before, [*KEY, "_seq"], "left")
     return (out.withColumn("events_in_window", F.least(F.col("_seq"), F.lit(n)).cast("bigint"))
-            .withColumn("spend", (F.col("_cum") - F.coalesce(F.col("_cum_before"), F.lit(0))).cast("double"))
-            .drop("_seq", "_cum", "_cum_before"))
+            .withColumn("spend", F.col("_to_here") + F.coalesce(F.col("_before"), F.lit(0.0)))
+            .drop("_seq", "_block", "_amount", "_to_here", "_from_here", "_before"))
 
 
-def trailing_count(events: DataFrame, marked, span_ms: int, chunk_ms: int = DAY_MS) -> DataFrame:
+def trailing_count(events: DataFrame, marked, span_ms: int, chunk_ms: int = S.CHUNK_MS) -> DataFrame:
     """For every identified event, the number of the profile's ``marked`` events with
     event_ms in [event_ms - span_ms, event_ms] (both inclusive, the event itself included).
 
-    Count = C(t) - C(< t - span) where C is the running count of marked
-    events; both values are exact as-of lookups into the marked events'
-    running positions, chunked per (profile, day).
+    Each marked event adds one at its own time and takes it away just after
+    ``span_ms``. The running total of these changes is the count, so one ordered
+    pass in chunks gives it for every event.
     """
-    ev = events.where(F.col("profile_id").isNotNull())
-    marks = ev.where(marked).select(*KEY, "event_ms", "event_id")
-    marks = S.ranked(marks, list(KEY), [F.col("event_ms").asc(), F.col("event_id").asc()],
-                     S.time_chunk("event_ms", chunk_ms), rank_col="c")
-    chunk = S.chunk_fn(chunk_ms)
-    upto = S.asof(ev, marks, list(KEY), F.col("event_ms"), F.col("event_ms"), chunk, ["c"],
-                  tiebreak=[F.col("event_id")], backward=True, inclusive=True, prefix="upto_")
-    before = S.asof(upto, marks, list(KEY), F.col("event_ms") - span_ms, F.col("event_ms"), chunk, ["c"],
-                    tiebreak=[F.col("event_id")], backward=True, inclusive=False, prefix="before_")
-    return before.withColumn("trailing", F.coalesce("upto_c", F.lit(0)) - F.coalesce("before_c", F.lit(0))) \
-        .drop("upto_c", "before_c")
+    change = lambda at, turn, by: F.struct(at.alias("at"), F.lit(turn).alias("turn"), F.lit(by).cast("bigint").alias("by"))
+    at = F.col("event_ms")
+    asks = change(at, 1, 0)
+    # At one time, additions come before the events that ask, and removals after them.
+    changes = F.when(marked, F.array(change(at, 0, 1), asks, change(at + span_ms, 2, -1))).otherwise(F.array(asks))
+    rows = events.where(F.col("profile_id").isNotNull()).withColumn("_c", F.explode(changes))
+    total = S.ranked(rows, list(KEY), [F.col("_c.at"), F.col("_c.turn")], S.time_chunk(F.col("_c.at"), chunk_ms),
+                     sums={"trailing": F.col("_c.by")}, rank_col="_seq")
+    return total.where(F.col("_c.turn") == 1).drop("_c", "_seq")

@@ -5,9 +5,11 @@ a running sum, or the nearest earlier row. A plain
 ``Window.partitionBy(key)`` sends every row of a key to one task, and one
 monitoring profile can hold a large share of all events. These operators
 split each key's sequence into *chunks* (ranges of an order column such as
-one day of server time), do the ordered work inside each (key, chunk) in
-parallel, and carry values across chunk boundaries through a small
-per-chunk table (one row per key and chunk). Results are exact.
+one minute of server time), do the ordered work inside each (key, chunk) in
+parallel, and carry values across chunk boundaries through a narrow
+per-chunk table (one row per key and chunk). One key has at most as many
+chunks as its time span has minutes, however many rows it holds. Results are
+exact.
 """
 
 from __future__ import annotations
@@ -15,16 +17,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.model import DAY_MS
+#: One minute: short enough that the busiest key's rows of one chunk fit in a task.
+CHUNK_MS = 60_000
 
 
-def time_chunk(col: str | Column, chunk_ms: int = DAY_MS) -> Column:
+def time_chunk(col: str | Column, chunk_ms: int = CHUNK_MS) -> Column:
     """Chunk id of an epoch-millisecond column."""
     c = F.col(col) if isinstance(col, str) else col
     return F.floor(c / F.lit(chunk_ms)).cast("long")
 
 
-def chunk_fn(chunk_ms: int = DAY_MS):
+def chunk_fn(chunk_ms: int = CHUNK_MS):
     """A chunk mapping for epoch-millisecond times, for ``asof``."""
     def chunk(t: Column) -> Column:
         return F.floor(t / F.lit(chunk_ms)).cast("long")
@@ -32,14 +35,16 @@ def chunk_fn(chunk_ms: int = DAY_MS):
 
 
 def ranked(df: DataFrame, key: list[str], order: list[str], chunk: Column,
-           sums: dict[str, Column] | None = None, rank_col: str = "seq") -> DataFrame:
+           sums: dict[str, Column] | None = None, rank_col: str = "seq",
+           first: int | None = None) -> DataFrame:
     """Add the 1-based position of each row in its key's ``order``.
 
-    ``chunk`` must be non-decreasing along ``order`` (for example the day of
-    the first order column). Optional ``sums`` maps an output name to a
+    ``chunk`` must be non-decreasing along ``order`` (for example the minute
+    of the first order column). Optional ``sums`` maps an output name to a
     numeric column whose running total (this row included) is added too.
     Within-chunk numbering runs per (key, chunk); chunk offsets come from a
-    per-chunk count table.
+    per-chunk count table. With ``first``, only each key's first so many rows
+    are returned, and the others are dropped before they are joined.
     """
     sums = sums or {}
     base = df.withColumn("_chunk", chunk)
@@ -50,6 +55,8 @@ def ranked(df: DataFrame, key: list[str], order: list[str], chunk: Column,
     inner = base.withColumn("_rn", F.row_number().over(w_in))
     for name in sums:
         inner = inner.withColumn(f"_in_{name}", F.sum(f"_v_{name}").over(w_run))
+    if first is not None:
+        inner = inner.where(F.col("_rn") <= first)
 
     per_chunk = base.groupBy(*key, "_chunk").agg(
         F.count(F.lit(1)).alias("_n"),
@@ -60,7 +67,12 @@ def ranked(df: DataFrame, key: list[str], order: list[str], chunk: Column,
         F.coalesce(F.sum("_n").over(w_chunks), F.lit(0)).alias("_off"),
         *[F.sum(f"_s_{name}").over(w_chunks).alias(f"_off_{name}") for name in sums])
 
+    if first is not None:
+        offsets = offsets.where(F.col("_off") < first)
+
     out = inner.join(offsets, [*key, "_chunk"], "inner").withColumn(rank_col, F.col("_off") + F.col("_rn"))
+    if first is not None:
+        out = out.where(F.col(rank_col) <= first)
     for name in sums:
         out = out.withColumn(name, _add_nullable(F.col(f"_off_{name}"), F.col(f"_in_{name}")))
     drop = ["_chunk", "_rn", "_off"] + [f"_{p}_{n}" for n in sums for p in ("v", "in", "off")]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions import json as J
@@ -155,14 +155,14 @@ def _touches_and_conversions(spark: SparkSession, base: str, touch: str, convers
 
 def attribution(spark: SparkSession, base: str, model: str = "last_touch", lookback_ms: int = 7 * DAY_MS,
                 touch: str = "page_view", conversion: str = "purchase", source_prop: str = "campaign",
-                chunk_ms: int = DAY_MS) -> DataFrame:
+                chunk_ms: int = S.CHUNK_MS) -> DataFrame:
     """Credit each conversion to one touch of the same profile within the lookback.
 
     last_touch: the latest touch strictly before the conversion; first_touch:
     the earliest touch at or after (conversion - lookback) and before it.
     Ties in time break on event_id. Conversions with no touch are credited
     to a NULL name. Both models are exact as-of lookups computed in
-    per-(profile, day) chunks, so a profile with very many events is still
+    per-(profile, minute) chunks, so a profile with very many events is still
     spread over many tasks and no touch/conversion pairs are materialized.
     """
     touches, conversions = _touches_and_conversions(spark, base, touch, conversion, source_prop)
@@ -292,25 +292,22 @@ SELECT g.project_id, CAST(g.step AS INTEGER) AS step, coalesce(n.c, 0) AS profil
 FROM g LEFT JOIN n USING (project_id, step)""")
 
 
-def session_duration(spark: SparkSession, base: str, gap_ms: int = 1_800_000, chunk_ms: int = DAY_MS) -> DataFrame:
+def session_duration(spark: SparkSession, base: str, gap_ms: int = 1_800_000) -> DataFrame:
     """Sessions per profile, split where the gap to the previous event exceeds ``gap_ms``.
 
-    The previous event and then the session start of every event are exact
-    as-of lookups in per-(profile, day) chunks, so a very busy profile is
-    not sorted in a single task; sessions are then a per-(profile, start)
-    aggregation.
+    Events of one stretch of ``gap_ms`` are never further apart than that, so
+    they are in one session. They are first summed up per stretch, in parallel
+    for any profile, and only these sums are put in order.
     """
-    ev = events(spark, base, "profile_id").where(F.col("profile_id").isNotNull()).select(*KEY, "event_id", "event_ms")
-    chunk = S.chunk_fn(chunk_ms)
-    prev = S.asof(ev, ev.select(*KEY, "event_ms", "event_id"), list(KEY), F.col("event_ms"), F.col("event_ms"),
-                  chunk, ["event_ms"], tiebreak=[F.col("event_id")], backward=True, inclusive=False, prefix="prev_")
-    starts = prev.where(F.col("prev_event_ms").isNull()
-                        | (F.col("event_ms") - F.col("prev_event_ms") > gap_ms)).select(*KEY, "event_ms")
-    tagged = S.asof(ev, starts, list(KEY), F.col("event_ms"), F.col("event_ms"), chunk, ["event_ms"],
-                    backward=True, inclusive=True, prefix="start_")
-    return tagged.groupBy(*KEY, F.col("start_event_ms").alias("start_ms")).agg(
-        (F.max("event_ms") - F.min("event_ms")).alias("duration_ms"),
-        F.count(F.lit(1)).alias("events"))
+    ev = events(spark, base, "profile_id").where(F.col("profile_id").isNotNull())
+    stretches = ev.groupBy(*KEY, S.time_chunk("event_ms", max(gap_ms, 1)).alias("stretch")).agg(
+        F.min("event_ms").alias("first"), F.max("event_ms").alias("last"), F.count(F.lit(1)).alias("n"))
+    w = Window.partitionBy(*KEY).orderBy("stretch")
+    gap = F.col("first") - F.lag("last").over(w)
+    starts = stretches.withColumn("start", F.when(gap.isNull() | (gap > gap_ms), F.col("first")))
+    return (starts.withColumn("start_ms", F.last("start", ignorenulls=True).over(w))
+            .groupBy(*KEY, "start_ms")
+            .agg((F.max("last") - F.min("first")).alias("duration_ms"), F.sum("n").alias("events")))
 
 
 SESSION_DURATION_SQL = with_events("""
