@@ -119,3 +119,10 @@ def test_best_matches_equal_brute_force(documents, no_documents, texts):
         assert [s for _, _, s in sorted(hits)] == pytest.approx([-s for s, _ in best], abs=1e-5)
     assert len(found) == 3
     assert search.best_matches(no_documents, documents).count() == 0
+
+
+def test_a_group_of_copies_gives_its_lowest_ids(spark):
+    copies = spark.createDataFrame([(i, "red green blue" if i % 2 else f"other {i}") for i in range(300)], "doc_id long, text string")
+    found = search.best_matches(copies.repartition(3), copies.where("doc_id in (51, 151)"), 4).collect()
+    assert sorted((r.query_id, r["rank"], r.doc_id) for r in found) == [
+        (q, n + 1, 2 * n + 1) for q in (51, 151) for n in range(4)]
