@@ -152,32 +152,53 @@ def constraint_filter(pairs: DataFrame, rules: list[Rule], profiles: DataFrame |
             .drop("_ok", "_ep", "_ec", "_pp", "_pp_text"))
 
 
-def condition_names(spark: SparkSession, condition: str, fixed: T.StructType) -> list[str] | None:
-    """Property names a condition reads, found by letting Spark's analyzer report
-    unresolved columns one at a time; None when the condition does not analyze."""
-    names: list[str] = []
+def condition_names(spark: SparkSession, condition: str, fixed: T.StructType) -> dict[str, str] | None:
+    """Property names a condition reads, each with ``number`` or ``string``; None when
+    the condition does not analyze.
+
+    Spark's analyzer reports unresolved columns one at a time. A name is text if
+    the condition then needs fewer casts than with a number, as in ``coupon = 'NEW'``.
+    """
     quiet = logging.getLogger("SQLQueryContextLogger")
     level = quiet.level
     quiet.setLevel(logging.CRITICAL)
     try:
-        return _discover(spark, condition, fixed, names)
+        return _discover(spark, condition, fixed)
     finally:
         quiet.setLevel(level)
 
 
-def _discover(spark, condition, fixed, names):
+_NAME_TYPES = {"number": T.DoubleType(), "string": T.StringType()}
+
+
+def _casts(spark: SparkSession, condition: str, fixed: T.StructType, names: dict[str, str]) -> int:
+    """The number of casts in the analyzed condition."""
+    schema = T.StructType(fixed.fields + [T.StructField(n, _NAME_TYPES[t]) for n, t in names.items()])
+    with lenient_sql(spark):
+        out = spark.createDataFrame([], schema).agg(F.expr(condition).alias("v"))
+        return out._jdf.queryExecution().analyzed().toString().count("cast(")
+
+
+def _discover(spark: SparkSession, condition: str, fixed: T.StructType) -> dict[str, str] | None:
+    names: dict[str, str] = {}
     while True:
-        schema = T.StructType(fixed.fields + [T.StructField(n, T.DoubleType()) for n in names])
         try:
-            with lenient_sql(spark):
-                spark.createDataFrame([], schema).agg(F.expr(condition).alias("v")).schema
-            return names
+            least = _casts(spark, condition, fixed, names)
+            break
         except AnalysisException as e:
             params = e.getMessageParameters() or {}
             name = params.get("objectName")
             if not name or name.strip("`") in names or not (e.getCondition() or "").startswith("UNRESOLVED_COLUMN"):
                 return None
-            names.append(name.strip("`"))
+            names[name.strip("`")] = "number"
+    for name in list(names):
+        try:
+            casts = _casts(spark, condition, fixed, names | {name: "string"})
+        except AnalysisException:  # the condition works with a number only
+            continue
+        if casts < least:
+            names[name], least = "string", casts
+    return names
 
 
 def condition_filter(pairs: DataFrame, history_events: DataFrame, rules: list[Rule],
@@ -189,7 +210,8 @@ def condition_filter(pairs: DataFrame, history_events: DataFrame, rules: list[Ru
     (key, position bucket) with buckets of ``n`` positions, so each candidate
     meets at most 2n history rows whatever the profile's size; the
     condition (an SQL aggregate) is then evaluated per candidate in one
-    grouped pass, one column per distinct condition.
+    grouped pass, one column per distinct condition. Conditions that read one
+    property as a number and as text take a pass each.
     """
     spark = pairs.sparkSession
     with_cond = [r for r in rules if r.condition]
@@ -197,11 +219,12 @@ def condition_filter(pairs: DataFrame, history_events: DataFrame, rules: list[Ru
         return pairs
     fixed = T.StructType([T.StructField("event_name", T.StringType()), T.StructField("sts", T.LongType()),
                           T.StructField("cts", T.LongType())])
-    conds: dict[str, tuple[int, list[str] | None]] = {}
+    conds: dict[str, tuple[int, dict[str, str] | None]] = {}
     for r in with_cond:
         if r.condition not in conds:
             conds[r.condition] = (len(conds), condition_names(spark, r.condition, fixed))
-    names = sorted({x for _, ns in conds.values() if ns for x in ns})
+    reads = sorted({x for _, ns in conds.values() if ns for x in ns.items()})
+    held = {x: f"_{i}" for i, x in enumerate(reads)}
 
     rule_ids = [r.rule_id for r in with_cond]
     # The pairs feed three branches below; write them once to the shared
@@ -217,28 +240,46 @@ def condition_filter(pairs: DataFrame, history_events: DataFrame, rules: list[Ru
             .join(cand.select(*KEY).distinct(), list(KEY), "left_semi")
             .withColumn("_pv", J.parse("props")))
     hist = hist.select(*KEY, "event_id", "event_name", "sts", "cts",
-                       *[J.number(F.col("_pv"), nm).alias(nm) for nm in names])
+                       *[(J.number if kind == "number" else J.string)(F.col("_pv"), name).alias(held[name, kind])
+                         for name, kind in reads])
     ranked = S.ranked(hist, list(KEY), [F.col("sts").asc(), F.col("event_id").asc()], S.time_chunk("sts"),
                       rank_col="_seq")
     cand = cand.join(ranked.select(*KEY, "event_id", F.col("_seq").alias("_cseq")), [*KEY, "event_id"], "inner")
     cand = cand.withColumn("_b", F.floor(F.col("_cseq") / n))
     bucket = F.floor(F.col("_seq") / n)
-    window_rows = ranked.select(*KEY, "_seq", "event_name", "sts", "cts", *names,
+    window_rows = ranked.select(*KEY, "_seq", "event_name", "sts", "cts", *held.values(),
                                 F.explode(F.array(bucket, bucket + 1)).alias("_b"))
     joined = cand.join(window_rows, [*KEY, "_b"], "inner").where(
         (F.col("_seq") <= F.col("_cseq")) & (F.col("_seq") > F.col("_cseq") - n))
-    with lenient_sql(spark):
-        aggs = []
-        for cond, (idx, ns) in conds.items():
-            aggs.append((F.expr(cond) if ns is not None else F.lit(None)).cast("boolean").alias(f"_c{idx}"))
-        evaluated = joined.groupBy(*KEY, "event_id", "rule_id").agg(*aggs)
+    passes: list[tuple[dict[str, str], list[str]]] = []
+    for cond, (_, ns) in conds.items():
+        ns = ns or {}
+        fits = next((p for p in passes if all(p[0].get(n, t) == t for n, t in ns.items())), None)
+        if fits is None:
+            passes.append(fits := ({}, []))
+        fits[0].update(ns)
+        fits[1].append(cond)
+    passed = functools.reduce(DataFrame.unionByName, [
+        _passing(joined, types, held, {c: conds[c] for c in chosen}, [r for r in with_cond if r.condition in chosen])
+        for types, chosen in passes])
+    plain = pairs.where(~F.col("rule_id").isin(*rule_ids))
+    return plain.unionByName(pairs.join(passed, [*KEY, "event_id", "rule_id"], "left_semi"))
+
+
+def _passing(joined: DataFrame, types: dict[str, str], held: dict[tuple[str, str], str],
+             conds: dict[str, tuple[int, dict[str, str] | None]], rules: list[Rule]) -> DataFrame:
+    """The candidates whose rule's condition is true over their window rows."""
+    rows = joined.where(F.col("rule_id").isin(*[r.rule_id for r in rules])).select(
+        *KEY, "event_id", "rule_id", "event_name", "sts", "cts", *[F.col(held[x]).alias(x[0]) for x in types.items()])
+    with lenient_sql(joined.sparkSession):
+        evaluated = rows.groupBy(*KEY, "event_id", "rule_id").agg(*[
+            (F.expr(cond) if ns is not None else F.lit(None)).cast("boolean").alias(f"_c{idx}")
+            for cond, (idx, ns) in conds.items()])
     pick = None
-    for r in with_cond:
+    for r in rules:
         c = F.col(f"_c{conds[r.condition][0]}")
         pick = F.when(F.col("rule_id") == r.rule_id, c) if pick is None else pick.when(F.col("rule_id") == r.rule_id, c)
-    passed = evaluated.where(F.coalesce(pick, F.lit(False))).select(*KEY, "event_id", "rule_id")
-    plain = pairs.where(~F.col("rule_id").isin(*rule_ids))
-    return plain.unionByName(pairs.join(passed, [*KEY, "event_id", "rule_id"], "left_semi"))
+    return evaluated.where(F.coalesce(pick, F.lit(False))).select(*KEY, "event_id", "rule_id")
 
 
 def apply_frequency(passing: DataFrame, rules: list[Rule], fired: DataFrame | None = None) -> DataFrame:

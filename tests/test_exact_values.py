@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlens.functions import formulas
-from eventlens.operators.triggers import condition_names
+from eventlens.operators.triggers import Rule, condition_filter, condition_names
 from eventlens.plans import reports
 from eventlens.sources import ingest, sinks
 from tests.conftest import data_dir
@@ -38,6 +38,26 @@ def test_a_condition_may_read_many_names(spark):
     assert sorted(found) == sorted(names)
 
 
+def test_conditions_read_text_and_numbers(spark):
+    """Made-up purchases of one profile; each rule's condition is checked at the third."""
+    bags = ['{"coupon": "NEW", "amount": 5}', '{"coupon": 7, "amount": "60"}', '{"coupon": "OLD", "amount": 20.5}']
+    history = spark.createDataFrame([(f"e{i}", "p", "a", "purchase", i, None, bag) for i, bag in enumerate(bags)],
+                                    "event_id string, project_id string, profile_id string, event_name string, sts long, cts long, props string")
+    conditions = {
+        "count_if(coupon = 'NEW') = 1": True,
+        "count_if(coupon = 'GONE') > 0": False,
+        "sum(amount) = 25.5": True,
+        "count_if(coupon like 'O%' and amount > 20) = 1": True,
+        "sum(coupon) = 7": True,
+        "max(amount) > 20": True,
+        "nonsense(": False,
+    }
+    rules = [Rule(f"r{i}", "p", "every_time", None, c, ()) for i, c in enumerate(conditions)]
+    pairs = history.where("event_id = 'e2'").crossJoin(spark.createDataFrame([(r.rule_id,) for r in rules], "rule_id string"))
+    passed = {r.rule_id for r in condition_filter(pairs, history, rules).collect()}
+    assert passed == {r.rule_id for r in rules if conditions[r.condition]}
+
+
 def test_counts_do_not_read_the_json_columns(spark):
     plan = reports.report_event_counts(spark, data_dir())._jdf.queryExecution().executedPlan().toString()
     scans = [line for line in plan.splitlines() if "ReadSchema" in line]
