@@ -52,8 +52,17 @@ def canonical_events(log: DataFrame, upto: str = DEDUP_ORDER[-1]) -> DataFrame:
 
 
 def utc_date(ms: Column) -> Column:
-    """UTC calendar date of epoch milliseconds."""
-    return F.to_date(F.timestamp_millis(ms))
+    """UTC calendar date of epoch milliseconds, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(ms / DAY_MS).cast("int"))
+
+
+def find_events(log: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The canonical rows of the (project_id, event_id) pairs in ``wanted``.
+
+    Other events are left out before the deduplication, so only the copies
+    asked for are shuffled. Unknown ids give no row.
+    """
+    return dedup_events(log.join(wanted, ["project_id", "event_id"], "left_semi"))
 
 
 def in_range(ms: Column, start: int | Column | None, end: int | Column | None) -> Column:

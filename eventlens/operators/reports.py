@@ -9,6 +9,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlens.model import DAY_MS
 from eventlens.operators.events import utc_date
 
 
@@ -26,6 +27,18 @@ def date_bucket(ms: Column, unit: str) -> Column:
     raise ValueError(f"unknown bucket unit {unit!r}")
 
 
+def interval_start(ms: Column, unit: str) -> Column:
+    """Start of the UTC hour, day, week (Monday) or month holding ``ms``, in epoch milliseconds."""
+    if unit == "hour":
+        return ms - F.pmod(ms, F.lit(3_600_000))
+    day = utc_date(ms)
+    if unit in ("week", "month"):
+        day = F.trunc(day, unit)
+    elif unit != "day":
+        raise ValueError(f"unknown interval {unit!r}")
+    return F.unix_date(day).cast("bigint") * DAY_MS
+
+
 def local_date(ms: Column, tz: Column) -> Column:
     """Calendar date of ``ms`` in the IANA time zone held by ``tz``."""
     return F.to_date(F.from_utc_timestamp(F.timestamp_millis(ms), tz))

@@ -2,7 +2,7 @@
 
 A segment combines rules with AND or OR over a timeframe. Profile rules test
 a stored property; event rules aggregate a profile's events in the timeframe
-(COUNT, SUM, AVG, MIN, MAX or UNIQUE of a property, over events of one name
+(COUNT, SUM, AVG, MIN, MAX or UNIQUE texts of a property, over events of one name
 or any name, passing property constraints) and compare the result. All
 segments are evaluated together: one grouped pass over the events computes
 every event-rule aggregate as a conditional aggregate, then each candidate
@@ -13,23 +13,27 @@ from __future__ import annotations
 
 import functools
 import json
+import logging
 import operator
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions import json as J
 from eventlens.functions import predicates as PR
-from eventlens.model import KEY, NOW_MS
+from eventlens.model import DAY_MS, KEY, NOW_MS
 from eventlens.operators.events import in_range, relative_bounds
 from eventlens.operators.specs import collect_spec
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Segment:
+    """Rules over a timeframe; without a project_id they apply to every tenant's profiles."""
     segment_id: str
-    project_id: str
+    project_id: str | None
     logic: str
     rules: tuple
     start: int | None
@@ -51,8 +55,10 @@ def load_segments(defs: DataFrame, now_ms: int = NOW_MS) -> list[Segment]:
     return sorted(out, key=lambda s: s.segment_id)
 
 
-def _value_test(v: Column, op: str, value) -> Column:
+def _value_test(v: Column, op: str, value, now_ms: int) -> Column:
     """Compare a JSON property with a rule value by the value's type."""
+    if op.upper() == "IN_RECENT_DAYS":
+        return PR.compare("GTE", J.as_number(v), float(now_ms - float(value) * DAY_MS))
     if isinstance(value, bool):
         return PR.compare(op, J.as_boolean(v), value)
     if isinstance(value, (int, float)):
@@ -72,32 +78,57 @@ _AGGS = {
 }
 
 
-def members(events: DataFrame, profiles: DataFrame, segments: list[Segment]) -> DataFrame:
+def broken_rules(spark: SparkSession, segments: list[Segment]) -> dict[str, str]:
+    """Error text by segment_id for segments with a rule that cannot be evaluated."""
+    broken = {}
+    for s in segments:
+        try:
+            if s.rules is None:
+                raise ValueError("rules are not a JSON array")
+            for rule in s.rules:
+                if rule.get("type") == "event":
+                    _AGGS[str(rule.get("aggregation", "COUNT")).upper()]
+                    PR.compare(rule.get("comparisonOp", "EQ"), F.lit(0), rule.get("comparisonValue"))
+                for test in [*(rule.get("constraints") or []), *([] if rule.get("type") == "event" else [rule])]:
+                    op, value = test.get("operator", "EQ"), test.get("value")
+                    _value_test(F.lit(None).cast("variant"), op, value, 0)
+                    if op.upper() == "REGEX_MATCH":  # only the engine that will run a pattern can judge it
+                        spark.range(1).select(F.lit("").rlike(str(value))).collect()
+        except Exception as e:  # errors of rules that users wrote
+            broken[s.segment_id] = f"{type(e).__name__}: {e}"
+    return broken
+
+
+def members(events: DataFrame, profiles: DataFrame, segments: list[Segment], now_ms: int = NOW_MS) -> DataFrame:
     """(segment_id, project_id, profile_id) for every qualifying candidate.
 
     Candidates of a segment are the keys of its tenant found in the profile
     snapshot or among identified events; a rule on a missing or null
-    property fails.
+    property fails. A segment with a rule that cannot be evaluated is logged
+    and has no members.
     """
+    broken = broken_rules(events.sparkSession, segments)
+    for segment_id, error in broken.items():
+        log.warning("segment %s cannot be evaluated: %s", segment_id, error)
+    segments = [s for s in segments if s.segment_id not in broken]
+    ours = lambda s: F.lit(True) if s.project_id is None else F.col("project_id") == s.project_id
     ev = events.where(F.col("profile_id").isNotNull()).withColumn("_pv", J.parse("props"))
     aggs, tests = [], {}
     for s in segments:
-        if s.rules is None:
-            continue
         for i, rule in enumerate(s.rules):
             if rule.get("type") != "event":
                 continue
             name = rule.get("eventName", "*")
-            cond = (F.col("project_id") == s.project_id) & in_range(F.col("event_ms"), s.start, s.end)
+            cond = ours(s) & in_range(F.col("event_ms"), s.start, s.end)
             if name != "*":
                 cond = cond & (F.col("event_name") == name)
             for c in rule.get("constraints") or []:
                 cond = cond & _value_test(J.member(F.col("_pv"), c.get("property", "")), c.get("operator", "EQ"),
-                                          c.get("value"))
+                                          c.get("value"), now_ms)
             agg = str(rule.get("aggregation", "COUNT")).upper()
             prop = rule.get("aggregationProperty")
             x = J.number(F.col("_pv"), prop) if prop and agg != "UNIQUE" else (
-                J.as_plain_text(J.member(F.col("_pv"), prop)) if prop else F.lit(None))
+                J.string(F.col("_pv"), prop) if prop else F.lit(None))
             col = f"_agg_{s.segment_id}_{i}"
             aggs.append(_AGGS[agg](cond, x).alias(col))
             default = 0 if agg in ("COUNT", "SUM", "UNIQUE") else None
@@ -110,8 +141,6 @@ def members(events: DataFrame, profiles: DataFrame, segments: list[Segment]) ->
                      list(KEY), "left")
     hits = []
     for s in segments:
-        if s.rules is None:
-            continue
         parts = []
         for i, rule in enumerate(s.rules):
             if rule.get("type") == "event":
@@ -120,11 +149,11 @@ def members(events: DataFrame, profiles: DataFrame, segments: list[Segment]) ->
                 parts.append(PR.compare(rule.get("comparisonOp", "EQ"), val, rule.get("comparisonValue")))
             else:
                 parts.append(_value_test(J.member(F.col("_pp"), rule.get("property", "")),
-                                         rule.get("operator", "EQ"), rule.get("value")))
+                                         rule.get("operator", "EQ"), rule.get("value"), now_ms))
         if not parts:
             continue
         combine = operator.or_ if s.logic == "OR" else operator.and_
-        ok = (F.col("project_id") == s.project_id) & functools.reduce(combine, parts)
+        ok = ours(s) & functools.reduce(combine, parts)
         hits.append(F.when(ok, F.lit(s.segment_id)))
     if not hits:
         return events.sparkSession.createDataFrame([], "segment_id string, project_id string, profile_id string")

@@ -1,7 +1,7 @@
 """Trigger rules over events: match, constraint trees, history conditions,
 frequency, action fan-out, payload rendering and profile actions.
 
-Rules are a small spec table per tenant. Matching is a broadcast join of
+Rules are a small spec table per tenant. Matching is an equality join of
 events to the (size-checked) rules on project_id with the timeframe and
 event-name tests as a residual; constraint trees and payload templates are
 compiled once on the driver into Column expressions selected by rule_id,
@@ -27,7 +27,7 @@ from eventlens.functions import predicates as PR
 from eventlens.model import HISTORY_MAX_EVENTS, KEY
 from eventlens.operators import sequence as S
 from eventlens.operators.attributes import lenient_sql
-from eventlens.operators.specs import broadcast_spec, collect_spec
+from eventlens.operators.specs import collect_spec
 
 ENVELOPE = ("event_id", "project_id", "event_name", "cts", "sts", "profile_id")
 
@@ -64,7 +64,6 @@ def match_rules(events: DataFrame, rules: DataFrame) -> DataFrame:
     """
     active = rules.where(F.col("status") == "active").select(
         F.col("project_id").alias("_rp"), "rule_id", "timeframe", "selected_event_names")
-    active = broadcast_spec(active)
     tf = F.col("timeframe")
     ms = F.col("event_ms")
     absolute = tf["absolute"] == F.lit(True)
@@ -302,7 +301,7 @@ def expand_actions(firings: DataFrame, rules: DataFrame) -> DataFrame:
     acts = rules.select("rule_id", F.posexplode("actions").alias("action_index", "a")).where(
         F.col("a.enabled") == F.lit(True)).select(
         "rule_id", F.col("action_index").cast("int"), F.col("a.type").alias("action_type"))
-    return firings.join(broadcast_spec(acts), "rule_id", "inner")
+    return firings.join(acts, "rule_id", "inner")
 
 
 _PLACEHOLDER = re.compile(r"\{\{\s*(.*?)\s*\}\}")

@@ -3,7 +3,7 @@ condition trees, calendar periods, profile summaries and event browsing."""
 
 from __future__ import annotations
 
-import os
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from eventlens.functions import json as J
 from eventlens.model import DAY_MS, KEY, NOW_MS
 from eventlens.operators import reports as R
-from eventlens.operators.events import in_range, relative_bounds, utc_date
+from eventlens.operators.events import find_events, in_range, relative_bounds, utc_date
+from eventlens.operators.requests import ReportRequest, report
 from eventlens.plans.common import (CANONICAL_EVENTS_SQL, events, known_profiles, profile_strings, sql_num,
                                     sql_str, with_events)
 from eventlens.sources import tables
@@ -203,6 +204,78 @@ WHERE (coalesce(starts_with({sql_str('props', 'page')}, '/products'), false)
 GROUP BY ALL""")
 
 
+#: Purchases by what was bought, reach of every event, reading time and campaigns.
+REQUESTS = {
+    "spend": ReportRequest("sum", "amount", "last_30_days", ("purchase",), R.Group("AND", (
+        R.Condition("amount", "greater_than", 20),
+        R.Group("OR", (R.Condition("coupon", "is", "WELCOME"), R.Condition("payment_method", "is_not", "card"))))),
+        ("currency", "item")),
+    "reach": ReportRequest("count_unique", "profile_id", "last_90_days", group_by=("event_name", "device_type")),
+    "dwell": ReportRequest("mean", "duration_ms", (1775001600000, 1777593599999), ("page_view", "form_submit"),
+                           R.Condition("page", "not_contains", "_"), ("browser",)),
+    "campaigns": ReportRequest("tops", "campaign", "last_60_days"),
+}
+
+
+def run_report_requests(spark: SparkSession, base: str, requests: dict[str, ReportRequest] | None = None,
+                        now_ms: int = NOW_MS) -> DataFrame:
+    """Answer named report requests; groups that a request doesn't use are null."""
+    requests = REQUESTS if requests is None else requests
+    if not requests:
+        raise ValueError("no report requests")
+    ev = events(spark, base)
+    answers = [report(ev, r, now_ms).select(F.lit(name).alias("request"), "*") for name, r in requests.items()]
+    out = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), answers)
+    groups = [f"group_{i}" for i in range(1, 3 + max(0, len(out.columns) - 5))]
+    return out.select("request", "project_id", *[
+        F.col(g) if g in out.columns else F.lit(None).cast("string").alias(g) for g in groups], "value")
+
+
+RUN_REPORT_REQUESTS_SQL = with_events(f"""
+, a AS (SELECT *, {sql_num('props', 'amount')} AS amount, {sql_str('props', 'coupon')} AS coupon,
+               {sql_str('props', 'payment_method')} AS method, {sql_str('props', 'page')} AS page FROM ev)
+SELECT 'spend' AS request, project_id, {sql_str('props', 'currency')} AS group_1, {sql_str('props', 'item')} AS group_2,
+       sum(amount) AS value
+FROM a WHERE event_name = 'purchase' AND event_ms BETWEEN {NOW_MS - 30 * DAY_MS} AND {NOW_MS}
+  AND amount > 20 AND (coupon = 'WELCOME' OR method <> 'card') GROUP BY ALL
+UNION ALL
+SELECT 'reach', project_id, event_name, {sql_str('ctx', 'device_type')}, CAST(count(DISTINCT profile_id) AS DOUBLE)
+FROM a WHERE event_ms BETWEEN {NOW_MS - 90 * DAY_MS} AND {NOW_MS} GROUP BY ALL
+UNION ALL
+SELECT 'dwell', project_id, {sql_str('props', 'browser')}, NULL, avg({sql_num('props', 'duration_ms')})
+FROM a WHERE event_name IN ('page_view', 'form_submit') AND event_ms BETWEEN 1775001600000 AND 1777593599999
+  AND NOT contains(page, '_') GROUP BY ALL
+UNION ALL
+SELECT 'campaigns', project_id, {sql_str('props', 'campaign')}, NULL, CAST(count(*) AS DOUBLE)
+FROM a WHERE event_ms BETWEEN {NOW_MS - 60 * DAY_MS} AND {NOW_MS} GROUP BY ALL""")
+
+
+def report_hourly_active_profiles(spark: SparkSession, base: str, now_ms: int = NOW_MS,
+                                  timeframe: str = "last_90_days") -> DataFrame:
+    """Exact distinct profiles per tenant and UTC hour; 0 where all events are anonymous."""
+    ev = events(spark, base, "profile_id").where(in_range(F.col("event_ms"), *relative_bounds(timeframe, now_ms)))
+    return ev.groupBy("project_id", R.interval_start(F.col("event_ms"), "hour").alias("hour")).agg(
+        F.count_distinct("profile_id").alias("profiles"))
+
+
+REPORT_HOURLY_ACTIVE_PROFILES_SQL = with_events(f"""
+SELECT project_id, event_ms - event_ms % 3600000 AS hour, count(DISTINCT profile_id) AS profiles
+FROM ev WHERE event_ms BETWEEN {NOW_MS - 90 * DAY_MS} AND {NOW_MS} GROUP BY ALL""")
+
+
+def event_lookup(spark: SparkSession, base: str, wanted: list[tuple[str, str]] | None = None) -> DataFrame:
+    """Single events by (project_id, event_id), with all their details; by default each project's greatest id."""
+    log = tables.event_log(spark, base)
+    ids = (log.groupBy("project_id").agg(F.max("event_id").alias("event_id")) if wanted is None
+           else spark.createDataFrame(wanted, "project_id string, event_id string"))
+    return find_events(log, ids).select("project_id", "event_id", "event_name", "cts", "sts", "profile_id", "props", "ctx")
+
+
+EVENT_LOOKUP_SQL = with_events("""
+SELECT project_id, event_id, event_name, cts, sts, profile_id, props, ctx FROM ev
+WHERE (project_id, event_id) IN (SELECT (project_id, max(event_id)) FROM event_log GROUP BY project_id)""")
+
+
 def report_calendar_month(spark: SparkSession, base: str, now_ms: int = NOW_MS) -> DataFrame:
     """Events in this and last calendar month, in each tenant's own time zone.
 
@@ -362,10 +435,6 @@ def _fresh_dir(spark: SparkSession, purpose: str) -> str:
     return scratch_path(spark, purpose)
 
 
-def export_paths(out_dir: str) -> tuple[str, str]:
-    return os.path.join(out_dir, "csv"), os.path.join(out_dir, "json")
-
-
 REPORT_CALENDAR_MONTH_SQL = with_events(f"""
 , b AS (SELECT project_id,
           epoch_ms(timezone(timezone, date_trunc('month', timezone(timezone, make_timestamptz({NOW_MS} * 1000)))))

@@ -9,6 +9,8 @@ from eventlens.functions import json as J
 from eventlens.model import DAY_MS, KEY, NOW_MS
 from eventlens.operators import segments as SG
 from eventlens.operators.events import in_range, relative_bounds
+from eventlens.operators.profiles import BAG
+from eventlens.operators.segments import Segment, members
 from eventlens.plans.common import events, known_profiles, sql_num, sql_str, with_events
 from eventlens.sources import tables
 
@@ -76,3 +78,59 @@ SEGMENT_EVENTS_SQL = with_events(f"""
 SELECT project_id, event_id, profile_id, event_ms FROM ev
 WHERE event_ms BETWEEN {NOW_MS - 7 * DAY_MS} AND {NOW_MS} AND event_name = 'error'
   AND coalesce(contains({sql_str('props', 'error_code')}, 'PAYMENT'), false)""")
+
+
+_LAST_90_DAYS = (NOW_MS - 90 * DAY_MS, NOW_MS)
+#: Audiences of all tenants by date, flag, pattern and event rules.
+AUDIENCES = [
+    Segment("recent", None, "AND", (
+        {"type": "profile", "property": "last_active_at", "operator": "IN_RECENT_DAYS", "value": 180},
+        {"type": "profile", "property": "plan", "operator": "NEQ", "value": "free"}), *_LAST_90_DAYS),
+    Segment("named", None, "AND", (
+        {"type": "profile", "property": "premium", "operator": "IS_TRUE"},
+        {"type": "profile", "property": "name", "operator": "REGEX_MATCH", "value": "[A-Z][a-z]+ .*"}), *_LAST_90_DAYS),
+    Segment("buyers", None, "OR", (
+        {"type": "profile", "property": "company", "operator": "ENDS_WITH", "value": " GmbH"},
+        {"type": "event", "eventName": "purchase", "aggregation": "AVG", "aggregationProperty": "amount",
+         "comparisonOp": "GTE", "comparisonValue": 150}), *_LAST_90_DAYS),
+    Segment("explorers", None, "AND", (
+        {"type": "event", "eventName": "*", "aggregation": "UNIQUE", "aggregationProperty": "page",
+         "comparisonOp": "GTE", "comparisonValue": 10},
+        {"type": "event", "eventName": "page_view", "aggregation": "MAX", "aggregationProperty": "duration_ms",
+         "comparisonOp": "LT", "comparisonValue": 30000}), *_LAST_90_DAYS),
+]
+
+
+def audience_members(spark: SparkSession, base: str, audiences: list[Segment] | None = None,
+                     now_ms: int = NOW_MS) -> DataFrame:
+    """Stored profiles that belong to each audience.
+
+    Rules also see when a profile was last active and whether it is premium
+    (a vip_level above 3).
+    """
+    stored = known_profiles(spark, base)
+    premium = F.coalesce(J.number(J.parse("props"), "vip_level") > 3, F.lit(False))
+    own = F.map_filter(F.from_json("props", BAG), lambda k, v: ~k.isin("last_active_at", "premium"))
+    added = F.create_map(F.lit("last_active_at"), F.parse_json(F.col("updated_at").cast("string")),
+                         F.lit("premium"), F.parse_json(premium.cast("string")))
+    profiles = stored.withColumn("props", F.to_json(F.map_concat(own, added)))
+    found = members(events(spark, base), profiles, AUDIENCES if audiences is None else audiences, now_ms)
+    return found.join(stored, list(KEY), "left_semi").select(F.col("segment_id").alias("audience"), *KEY)
+
+
+AUDIENCE_MEMBERS_SQL = with_events(f"""
+, e AS (SELECT project_id, profile_id,
+               avg({sql_num('props', 'amount')}) FILTER (WHERE event_name = 'purchase') AS spent,
+               count(DISTINCT {sql_str('props', 'page')}) AS pages,
+               max({sql_num('props', 'duration_ms')}) FILTER (WHERE event_name = 'page_view') AS longest
+        FROM ev WHERE event_ms BETWEEN {NOW_MS - 90 * DAY_MS} AND {NOW_MS} GROUP BY ALL),
+p AS (SELECT DISTINCT ON (project_id, profile_id) * FROM profiles),
+j AS (SELECT p.*, spent, pages, longest FROM p
+      LEFT JOIN e ON e.project_id = p.project_id AND e.profile_id = p.profile_id)
+SELECT 'recent' AS audience, project_id, profile_id FROM j
+WHERE updated_at >= {NOW_MS - 180 * DAY_MS} AND {sql_str('props', 'plan')} <> 'free'
+UNION ALL SELECT 'named', project_id, profile_id FROM j
+WHERE {sql_num('props', 'vip_level')} > 3 AND regexp_full_match({sql_str('props', 'name')}, '[A-Z][a-z]+ .*')
+UNION ALL SELECT 'buyers', project_id, profile_id FROM j
+WHERE ends_with({sql_str('props', 'company')}, ' GmbH') OR spent >= 150
+UNION ALL SELECT 'explorers', project_id, profile_id FROM j WHERE pages >= 10 AND longest < 30000""")

@@ -9,9 +9,10 @@ from eventlens.functions import json as J
 from eventlens.model import DAY_MS, KEY, NOW_MS
 from eventlens.operators import reports as R
 from eventlens.operators import sequence as S
-from eventlens.operators.events import in_range, utc_date
+from eventlens.operators.events import canonical_events, in_range, utc_date
+from eventlens.operators.requests import trend
 from eventlens.sources import tables
-from eventlens.plans.common import events, profile_strings, sql_num, sql_str, with_events
+from eventlens.plans.common import CANONICAL_EVENTS_SQL, events, profile_strings, sql_num, sql_str, with_events
 
 
 def trend_people_actions_by_segment(spark: SparkSession, base: str, now_ms: int = NOW_MS,
@@ -114,6 +115,64 @@ SELECT g.project_id, g.k, coalesce(cur, 0) AS current, coalesce(prev, 0) AS prev
 FROM g LEFT JOIN c USING (project_id, k)""")
 
 
+def trend_by_interval(spark: SparkSession, base: str, now_ms: int = NOW_MS, days: int = 90,
+                      event_name: str = "purchase", attribute: str = "amount",
+                      label: str = "device_type") -> DataFrame:
+    """People, actions and mean amount of purchases per hour, day, week and month, split by device."""
+    ev = events(spark, base).where((F.col("event_name") == event_name)
+                                   & in_range(F.col("event_ms"), now_ms - days * DAY_MS, now_ms))
+    return trend(ev, ("hour", "day", "week", "month"), attribute, label).select(
+        "interval", "project_id", "bucket", "label", "people", "actions", "average")
+
+
+TREND_BY_INTERVAL_SQL = with_events(f"""
+, p AS (SELECT project_id, profile_id, epoch_ms(event_ms) AS ts, {sql_str('ctx', 'device_type')} AS label,
+               {sql_num('props', 'amount')} AS amount
+        FROM ev WHERE event_name = 'purchase' AND event_ms BETWEEN {NOW_MS - 90 * DAY_MS} AND {NOW_MS}),
+u AS (SELECT unnest(['hour', 'day', 'week', 'month']) AS interval)
+SELECT interval, project_id, epoch_ms(CAST(date_trunc(interval, ts) AS TIMESTAMP)) AS bucket, label,
+       count(DISTINCT profile_id) AS people, count(*) AS actions, avg(amount) AS average
+FROM p CROSS JOIN u GROUP BY ALL""")
+
+
+def trend_same_period_last_year(spark: SparkSession, base: str, first_day: str = "2026-03-03",
+                                last_day: str = "2026-05-31") -> DataFrame:
+    """Daily actions compared with those on the same month and day one year earlier.
+
+    Events of both years come from the log and its archive together. Every
+    project with an event in either period gets a row for every day. The 29th
+    of February is compared with the 28th.
+    """
+    log = tables.event_log(spark, base).unionByName(tables.event_archive(spark, base))
+    day, first, last = utc_date(F.col("event_ms")), F.lit(first_day).cast("date"), F.lit(last_day).cast("date")
+    counts = canonical_events(log, "cts").groupBy("project_id", day.alias("day")).agg(F.count(F.lit(1)).alias("n")).where(
+        F.col("day").between(first, last) | F.col("day").between(F.add_months(first, -12), F.add_months(last, -12)))
+    grid = counts.select("project_id").distinct().select(
+        "project_id", F.explode(F.sequence(first, last)).alias("day")).withColumn("before", F.add_months("day", -12))
+    out = (grid.join(counts.withColumnRenamed("n", "current"), ["project_id", "day"], "left")
+           .join(counts.select("project_id", F.col("day").alias("before"), F.col("n").alias("previous")),
+                 ["project_id", "before"], "left"))
+    zero = F.lit(0).cast("bigint")
+    return out.select("project_id", "day", F.coalesce("current", zero).alias("current"),
+                      F.coalesce("previous", zero).alias("previous")).withColumn(
+        "change", F.try_divide((F.col("current") - F.col("previous")).cast("double"), F.col("previous").cast("double")))
+
+
+TREND_SAME_PERIOD_LAST_YEAR_SQL = f"""
+WITH event_log AS (SELECT * FROM main.event_log UNION ALL BY NAME SELECT * FROM event_archive),
+ev AS ({CANONICAL_EVENTS_SQL}),
+d AS (SELECT project_id, CAST(epoch_ms(event_ms) AS DATE) AS day FROM ev),
+c AS (SELECT project_id, day, count(*) AS n FROM d
+      WHERE day BETWEEN DATE '2026-03-03' AND DATE '2026-05-31' OR day BETWEEN DATE '2025-03-03' AND DATE '2025-05-31'
+      GROUP BY project_id, day),
+g AS (SELECT project_id, CAST(unnest(range(DATE '2026-03-03', DATE '2026-06-01', INTERVAL 1 DAY)) AS DATE) AS day
+      FROM (SELECT DISTINCT project_id FROM c))
+SELECT g.project_id, g.day, coalesce(a.n, 0) AS current, coalesce(b.n, 0) AS previous,
+       CASE WHEN b.n > 0 THEN (coalesce(a.n, 0) - b.n) / b.n END AS change
+FROM g LEFT JOIN c a ON a.project_id = g.project_id AND a.day = g.day
+LEFT JOIN c b ON b.project_id = g.project_id AND b.day = g.day - INTERVAL 1 YEAR"""
+
+
 def trend_table_pivot(spark: SparkSession, base: str, unit: str = "week") -> DataFrame:
     """Weekly event counts as a table: one row per (tenant, event name) series,
     one column per bucket in ascending order; gaps stay empty (NULL).

@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ("event_log", "ingest_requests", "profile_updates", "profiles", "projects",
+TABLES = ("event_log", "event_archive", "ingest_requests", "profile_updates", "profiles", "projects",
           "attribute_defs", "trigger_rules", "segment_defs", "ip_ranges")
 
 
@@ -27,6 +27,11 @@ def event_log(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "event_log")
 
 
+def event_archive(spark: SparkSession, base: str) -> DataFrame:
+    """Events of the year before, with the columns of the event log."""
+    return read_table(spark, base, "event_archive")
+
+
 def profiles(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "profiles")
 

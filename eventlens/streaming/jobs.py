@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -70,36 +70,32 @@ def event_history(spark: SparkSession, out: str) -> DataFrame:
     return rows.join(latest, [*KEY, "version"], "left_semi").select(*KEY, "event_id", "sts", "pos")
 
 
-def sliding_metrics(events: DataFrame, size: str = "1 hour", slide: str = "15 minutes",
-                    watermark: str = "1 day") -> DataFrame:
-    """Event counts and mean purchase amount per tenant over sliding event-time windows."""
-    ts = F.timestamp_millis(F.coalesce("cts", "sts"))
-    e = events.withColumn("event_ts", ts).withColumn(
-        "amount", F.when(F.col("event_name") == "purchase", J.number(J.parse("props"), "amount")))
-    return (e.withWatermark("event_ts", watermark)
-            .groupBy("project_id", F.window("event_ts", size, slide).alias("window"))
-            .agg(F.count(F.lit(1)).alias("events"), F.avg("amount").alias("avg_purchase_amount"))
+def window_parts(events: DataFrame, size: str = "1 hour", slide: str = "15 minutes") -> DataFrame:
+    """Events, amounts and their sum per tenant and sliding event-time window; results of several batches add up."""
+    e = events.select("project_id", F.timestamp_millis(F.coalesce("cts", "sts")).alias("event_ts"),
+                      F.when(F.col("event_name") == "purchase", J.number(J.parse("props"), "amount")).alias("amount"))
+    return (e.groupBy("project_id", F.window("event_ts", size, slide).alias("window"))
+            .agg(F.count(F.lit(1)).alias("events"), F.count("amount").alias("amounts"), F.sum("amount").alias("total"))
             .select("project_id", F.col("window.start").alias("window_start"),
-                    F.col("window.end").alias("window_end"), "events", "avg_purchase_amount"))
+                    F.col("window.end").alias("window_end"), "events", "amounts", "total"))
 
 
 def start_sliding_metrics(events: DataFrame, out: str, checkpoint: str, available_now: bool = True,
                           **window) -> StreamingQuery:
-    """Run the sliding metrics in update mode; each micro-batch's updated windows
-    go to their own folder (overwritten on replay)."""
-    metrics = sliding_metrics(events, **window)
+    """Write each micro-batch's share of every window to its own folder (overwritten on replay).
 
+    No window is ever closed, so late events count however late they are, and
+    the query keeps no state.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            os.path.join(out, f"batch_id={batch_id}"))
+        window_parts(batch, **window).write.mode("overwrite").parquet(os.path.join(out, f"batch_id={batch_id}"))
 
-    w = metrics.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
+    w = events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     return w.start()
 
 
-def latest_metrics(spark: SparkSession, out: str) -> DataFrame:
-    """Current value of every window: its row from the latest micro-batch that updated it."""
-    rows = spark.read.parquet(out)
-    w = Window.partitionBy("project_id", "window_start", "window_end").orderBy(F.col("batch_id").desc())
-    return rows.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "batch_id")
+def window_metrics(spark: SparkSession, out: str) -> DataFrame:
+    """Event count and mean purchase amount of every window, over all micro-batches so far."""
+    return spark.read.parquet(out).groupBy("project_id", "window_start", "window_end").agg(
+        F.sum("events").alias("events"), F.try_divide(F.sum("total"), F.sum("amounts")).alias("avg_purchase_amount"))

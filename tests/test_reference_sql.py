@@ -47,6 +47,14 @@ CASES = {
     "segment_by_event_count": (segments.segment_by_event_count, segments.SEGMENT_BY_EVENT_COUNT_SQL),
     "segment_by_aggregate": (segments.segment_by_aggregate, segments.SEGMENT_BY_AGGREGATE_SQL),
     "segment_events": (segments.segment_events, segments.SEGMENT_EVENTS_SQL),
+    "run_report_requests": (reports.run_report_requests, reports.RUN_REPORT_REQUESTS_SQL),
+    "report_hourly_active_profiles": (reports.report_hourly_active_profiles,
+                                      reports.REPORT_HOURLY_ACTIVE_PROFILES_SQL),
+    "audience_members": (segments.audience_members, segments.AUDIENCE_MEMBERS_SQL),
+    "event_lookup": (reports.event_lookup, reports.EVENT_LOOKUP_SQL),
+    "trend_by_interval": (trends.trend_by_interval, trends.TREND_BY_INTERVAL_SQL),
+    "trend_same_period_last_year": (trends.trend_same_period_last_year, trends.TREND_SAME_PERIOD_LAST_YEAR_SQL),
+    "audit_declared_attributes": (formulas.audit_declared_attributes, formulas.AUDIT_DECLARED_ATTRIBUTES_SQL),
     "report_calendar_month": (reports.report_calendar_month, reports.REPORT_CALENDAR_MONTH_SQL),
     "export_report": (reports.export_report, reports.EXPORT_REPORT_SQL),
     "events_of_profiles": (reports.events_of_profiles, reports.EVENTS_OF_PROFILES_SQL),
