@@ -43,6 +43,7 @@ class Manifest:
     leaves: DataFrame
     nodes: DataFrame
     trees: int
+    tile_bits: int = TILE_BITS
 
 
 def leaf_hash() -> Column:
@@ -58,13 +59,13 @@ def _join(nodes: list[str]) -> str:
     return sha256("".join(nodes).encode()).hexdigest()
 
 
-def _grow(rows: pa.Table) -> pa.Table:
-    """All nodes above one tile's, up to ``TILE_BITS`` levels or the tree's root."""
+def _grow(rows: pa.Table, tile_bits: int) -> pa.Table:
+    """All nodes above one tile's, up to ``tile_bits`` levels or the tree's root."""
     rows = rows.sort_by("at")
     nodes, width = rows["node"].to_pylist(), rows["width"][0].as_py()
     tree, level, at = rows["tree"][0].as_py(), rows["level"][0].as_py(), rows["at"][0].as_py()
     found = []
-    for _ in range(TILE_BITS):
+    for _ in range(tile_bits):
         if width == 1:
             break
         nodes = [_join(nodes[i:i + 2]) for i in range(0, len(nodes), 2)]
@@ -75,19 +76,19 @@ def _grow(rows: pa.Table) -> pa.Table:
         ["tree", "level", "at", "node", "width"])
 
 
-def _trees(leaves: DataFrame, widest: int) -> DataFrame:
-    """The nodes of every tree above its leaves; each pass climbs ``TILE_BITS`` levels."""
+def _trees(leaves: DataFrame, widest: int, tile_bits: int) -> DataFrame:
+    """The nodes of every tree above its leaves; each pass climbs ``tile_bits`` levels."""
     nodes, ground, level = leaves, leaves, 0
     while widest > 1:
-        grown = saved(ground.where("width > 1").withColumn("tile", F.shiftright("at", TILE_BITS))
-                      .groupBy("tree", "tile").applyInArrow(_grow, _NODE), "manifest-nodes")
-        level += TILE_BITS
-        widest = -(-widest // (1 << TILE_BITS))
+        grown = saved(ground.where("width > 1").withColumn("tile", F.shiftright("at", tile_bits))
+                      .groupBy("tree", "tile").applyInArrow(lambda rows: _grow(rows, tile_bits), _NODE), "manifest-nodes")
+        level += tile_bits
+        widest = -(-widest // (1 << tile_bits))
         nodes, ground = nodes.union(grown), grown.where(F.col("level") == level)
     return nodes
 
 
-def make_manifest(documents: DataFrame) -> Manifest:
+def make_manifest(documents: DataFrame, tile_bits: int = TILE_BITS) -> Manifest:
     """Hash all documents into one tree per language, in the order of doc_id, and a tree over the languages.
 
     Languages are ordered by their bytes, null first. Leaves with equal ids are ordered by hash.
@@ -99,11 +100,11 @@ def make_manifest(documents: DataFrame) -> Manifest:
     leaves = saved(ranked.alias("r").join(sizes.alias("s"), F.col("r.lang").eqNullSafe(F.col("s.lang"))).select(
         "doc_id", "tree", (F.col("place") - F.col("start")).alias("at"), "leaf", "width"), "manifest-leaves")
     node = lambda df, name: df.select("tree", F.lit(0).alias("level"), "at", F.col(name).alias("node"), "width")
-    nodes = _trees(node(leaves, "leaf"), widest or 0)
+    nodes = _trees(node(leaves, "leaf"), widest or 0, tile_bits)
     subroots = nodes.where("width = 1").select(
         F.lit(TOP).cast("bigint").alias("tree"), F.lit(0).alias("level"), F.col("tree").alias("at"), "node",
         F.lit(trees).cast("bigint").alias("width"))
-    return Manifest(leaves, nodes.union(_trees(subroots, trees)), trees)
+    return Manifest(leaves, nodes.union(_trees(subroots, trees, tile_bits)), trees, tile_bits)
 
 
 def _siblings(places: set[int], width: int):
@@ -130,7 +131,7 @@ def prove(manifest: Manifest, received: DataFrame) -> DataFrame:
     leaves = (manifest.leaves.alias("m").join(other.alias("o"), m.eqNullSafe(o), "left")
               .join(came.distinct().alias("e"), m.eqNullSafe(e) & (F.col("m.leaf") == F.col("e.leaf")), "left")
               .select("m.*", F.coalesce("e.leaf", "o.other").alias("received")))
-    leaves = leaves.withColumn("tile", F.shiftright("at", TILE_BITS))
+    leaves = leaves.withColumn("tile", F.shiftright("at", manifest.tile_bits))
 
     def missing(rows: pa.Table) -> pa.Table:
         tree, tile, width = (rows[c][0].as_py() for c in ("tree", "tile", "width"))
