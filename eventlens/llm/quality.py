@@ -91,16 +91,15 @@ def fit_quality(documents: DataFrame, labels: DataFrame, limit: int = SAMPLE_ROW
     label = sample["label"].to_numpy()
     if len(set(label.tolist())) < 2:
         return QualityModel(np.zeros(2 << BITS, np.float32), 30.0)
-    ids = [np.asarray(x, np.int64) for x in sample["ids"].to_pylist()]
-    values = [np.asarray(x) for x in sample["values"].to_pylist()]
-    order = np.argsort(label, kind="stable")
+    lists = sample["ids"].combine_chunks()
+    ids, values = lists.flatten().to_numpy(), sample["values"].combine_chunks().flatten().to_numpy()
+    text = np.repeat(np.arange(len(label), dtype=np.int32), lists.value_lengths().to_numpy(zero_copy_only=False))
     held = np.zeros(len(label), bool)
-    held[order[::4]] = True
+    held[np.argsort(label, kind="stable")[::4]] = True
 
     def flat(rows):
-        at = np.flatnonzero(rows)
-        return (np.repeat(np.arange(len(at)), [len(ids[i]) for i in at]), np.concatenate([ids[i] for i in at]),
-                np.concatenate([values[i] for i in at]), label[at])
+        chosen = rows[text]
+        return (np.cumsum(rows, dtype=np.int32) - 1)[text[chosen]], ids[chosen], values[chosen], label[rows]
 
     row, col, x, y = flat(~held)
     share = np.where(y == 1, 0.5 / max(y.mean(), 1e-9), 0.5 / max(1 - y.mean(), 1e-9)) / len(y)

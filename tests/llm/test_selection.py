@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 from collections import Counter
 
@@ -43,6 +44,21 @@ def test_mix_repeats_documents(documents, no_documents):
     assert mixing.mix(no_documents).count() == 0
 
 
+def test_small_sources_meet_their_targets(spark):
+    """Ten documents a source, of very different lengths."""
+    rng = random.Random(3)
+    sizes = {(s, i): int(10 ** rng.uniform(1, 3.3)) for s in range(12) for i in range(10)}
+    rows = [(10 * s + i, "w " * n, f"s{s:02}") for (s, i), n in sizes.items()]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    total = [sum(sizes[s, i] for i in range(10)) for s in range(12)]
+    targets = fill(total, [mixing.PATTERN[s % 3] for s in range(12)], 3)
+    taken = Counter()
+    for r in mixing.mix(table).collect():
+        taken[int(r.source[1:])] += len(r.text) // 2
+    for s, target in enumerate(targets):
+        assert abs(taken[s] - target) <= max(sizes[s, i] for i in range(10)) / 2, s
+
+
 def test_shards_are_even_and_gapless(documents, no_documents, texts):
     rows = sharding.shard_documents(documents).collect()
     counts = Counter(r["shard"] for r in rows)
