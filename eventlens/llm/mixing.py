@@ -9,6 +9,8 @@ target / size says, and a seeded random part of them once more.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ ROUNDS = 4
 #: Weights of the sources in code-point order, null last; they repeat.
 PATTERN = (5.0, 2.0, 1.0)
 SEED = 7
-#: Documents with more than this part of their source's words are drawn one by one.
+#: Documents with more than this part of their source's words are chosen together, so there are fewer than 16.
 LARGE = 1 / 16
 
 
@@ -67,8 +69,28 @@ def _is_large(rows: str = "r") -> Column:
     return F.col(f"{rows}.size") > LARGE * F.col("c.source_size")
 
 
-def _drawn() -> Column:
-    return F.pmod(F.col("r.place"), F.lit(1_000_003)) < F.col("c.share") * 1_000_003
+def _choose_large(rows: pa.Table) -> pa.Table:
+    """Which of one source's large documents to take once more.
+
+    All their subsets are looked at. Those come first from which the smaller
+    documents can reach the target to within a hundredth, then those that hold
+    about the same part of the large documents as the mix does of all. The seed
+    decides between the rest.
+    """
+    rows = rows.sort_by("place")
+    sizes = rows["words"].to_numpy().astype(np.float64)
+    share, source_size = rows["share"][0].as_py(), rows["source_size"][0].as_py()
+    subsets = np.arange(1 << len(sizes))
+    words = sum(((subsets >> i) & 1) * size for i, size in enumerate(sizes))
+    missing = share * source_size - words
+    half = rows["size"].to_numpy().max() / 2
+    miss = np.maximum(np.maximum(-missing, missing - (source_size - sizes.sum())), share * source_size / 100)
+    uneven = np.maximum(np.abs(words - share * sizes.sum()), half)
+    drawn = np.random.default_rng(rows["place"].to_numpy().view(np.uint64)).permutation(len(subsets))
+    best = np.lexsort((drawn, uneven, miss))[0]
+    taken = [p for i, p in enumerate(rows["place"].to_pylist()) if best >> i & 1]
+    return pa.Table.from_arrays([rows["source"].slice(0, 1), pa.array([taken], pa.list_(pa.int64())), pa.array([words[best]])],
+                                ["source", "large", "words"])
 
 
 def find_cuts(rows: DataFrame, pattern: tuple[float, ...] = PATTERN, cap: float = MAX_EPOCHS) -> DataFrame:
@@ -78,16 +100,18 @@ def find_cuts(rows: DataFrame, pattern: tuple[float, ...] = PATTERN, cap: float
     others ``whole`` times. The cut is found digit by digit: sums per leading
     digit show in which digit it falls, and only that digit's documents are
     looked at again, so no task ever holds a whole source. Very large documents
-    are drawn by themselves first, and the cut makes up for what they bring.
+    are chosen first, and the cut makes up for what they bring.
     """
     sizes = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), pattern, cap)
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     shares = saved(sizes.withColumn("whole", F.floor(ratio + 1e-12)).withColumn(
         "share", F.greatest(ratio - F.col("whole"), F.lit(0.0))), "mix-targets")
     drawn = (rows.alias("r").join(shares.alias("c"), F.col("r.source").eqNullSafe(F.col("c.source")))
-             .where(_is_large() & _drawn()).groupBy("r.source").agg(F.sum("r.size").alias("words")))
+             .where(_is_large()).groupBy("r.source", "place", "share", "source_size")
+             .agg(F.max("size").alias("size"), F.sum("size").alias("words"))
+             .groupBy("source").applyInArrow(_choose_large, "source string, large array<bigint>, words double"))
     cuts = saved(shares.alias("c").join(drawn.alias("d"), F.col("c.source").eqNullSafe(F.col("d.source")), "left").select(
-        "c.*", (F.col("c.share") * F.col("c.source_size") - F.coalesce("d.words", F.lit(0))).alias("rest"),
+        "c.*", "d.large", (F.col("c.share") * F.col("c.source_size") - F.coalesce("d.words", F.lit(0))).alias("rest"),
         F.lit(0).cast("bigint").alias("prefix")), "mix-rest")
     for k in range(1, ROUNDS + 1):
         here = rows.select("source", "size", _digits(k - 1).alias("prefix"), _digits(k).alias("digit")).alias("h")
@@ -106,7 +130,7 @@ def find_cuts(rows: DataFrame, pattern: tuple[float, ...] = PATTERN, cap: float
         cuts = saved(
             cuts.alias("c").join(found.alias("f"), F.col("c.source").eqNullSafe(F.col("f.source")), "left")
             .join(done.alias("d"), F.col("c.source").eqNullSafe(F.col("d.source")), "left")
-            .select("c.source", "c.source_size", "c.target", "c.whole", "c.share",
+            .select("c.source", "c.source_size", "c.target", "c.whole", "c.share", "c.large",
                     (F.col("c.rest") - F.coalesce("f.cut.before", "d.words", F.lit(0))).alias("rest"),
                     F.coalesce("f.cut.digit", F.shiftleft(F.col("c.prefix") + 1, DIGIT_BITS)).alias("prefix")),
             "mix-cut")
@@ -115,7 +139,7 @@ def find_cuts(rows: DataFrame, pattern: tuple[float, ...] = PATTERN, cap: float
 
 def with_copies(rows: DataFrame, cuts: DataFrame) -> DataFrame:
     """Add source_size, target and copies to rows that have source and place."""
-    taken = F.when(_is_large(), _drawn()).otherwise(_digits(ROUNDS) < F.col("c.prefix")).cast("bigint")
+    taken = F.when(_is_large(), F.coalesce(F.array_contains("c.large", F.col("r.place")), F.lit(False))).otherwise(_digits(ROUNDS) < F.col("c.prefix")).cast("bigint")
     return rows.alias("r").join(cuts.alias("c"), F.col("r.source").eqNullSafe(F.col("c.source"))).select(
         "r.*", "c.source_size", "c.target",
         F.when(F.col("c.target") >= MAX_EPOCHS * F.col("c.source_size"), F.col("c.whole"))
