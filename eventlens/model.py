@@ -55,3 +55,9 @@ INGEST_REQUEST_SCHEMA = T.StructType([
     T.StructField("forwarded_for", T.StringType()),
     T.StructField("user_agent", T.StringType()),
 ])
+
+TRIGGER_RULE_SCHEMA = (
+    "rule_id string, project_id string, name string, status string, frequency string, "
+    "timeframe struct<absolute: boolean, start: bigint, end: bigint, relative_duration_ms: bigint>, "
+    "selected_event_names array<string>, constraints string, condition string, "
+    "actions array<struct<type: string, enabled: boolean, url: string, topic: string, headers: string, payload_template: string>>")

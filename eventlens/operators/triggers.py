@@ -113,9 +113,11 @@ def uses_profile(rules: list[Rule]) -> bool:
 
 
 def with_bags(pairs: DataFrame, profiles: DataFrame | None) -> DataFrame:
-    """Parse the event bags and, when given, attach the stored profile props."""
+    """Parse the event bags and attach the profile props: the pairs' own ``profile_props``, or the stored ones."""
     out = pairs.withColumn("_ep", J.parse("props")).withColumn("_ec", J.parse("ctx"))
-    if profiles is not None:
+    if "profile_props" in pairs.columns:
+        out = out.withColumn("_pp", J.parse("profile_props")).withColumn("_pp_text", F.col("profile_props"))
+    elif profiles is not None:
         prof = profiles.dropDuplicates(list(KEY)).select(*KEY, J.parse("props").alias("_pp"),
                                                           F.col("props").alias("_pp_text"))
         out = out.join(prof, list(KEY), "left")

@@ -10,6 +10,7 @@ time order (history).
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import pandas as pd
@@ -92,3 +93,85 @@ class HistoryProcessor(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+def in_order(rows: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    return pd.concat(list(rows), ignore_index=True).sort_values(["sts", "request_id"], ignore_index=True)
+
+
+class RetryProcessor(StatefulProcessor):
+    """Mark events whose id came before. State: the ids seen so far."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.seen = handle.getMapState("seen", "event_id string", "request_id long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        batch = in_order(rows)
+        retry = []
+        for outcome, event_id, request_id in zip(batch["outcome"], batch["event_id"], batch["request_id"]):
+            known = outcome == "event" and self.seen.containsKey((event_id,))
+            if outcome == "event" and not known:
+                self.seen.updateValue((event_id,), (int(request_id),))
+            retry.append(known)
+        yield batch.assign(retry=retry)
+
+    def close(self) -> None:
+        pass
+
+
+class ProfileProcessor(StatefulProcessor):
+    """Give each event its profile as it stood, and hand on the events before it.
+
+    State: for every property the latest write (time, whether an update made
+    it, JSON text), and the last ``max_events`` events. Events that were there
+    before the micro-batch come out with the outcome ``past``.
+    """
+
+    def __init__(self, max_events: int = HISTORY_MAX_EVENTS):
+        self.max_events = max_events
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.writes = handle.getValueState("writes", "props string")
+        self.past = handle.getListState("past", "request_id long, sts long, event_name string, cts string, props string")
+
+    def _write(self, held: dict, bag: str | None, time: int, source: int) -> None:
+        for name, text in json.loads(bag or "{}").items():
+            if name not in held or [time, source, text] > held[name]:
+                held[name] = [time, source, text]
+
+    def handleInitialState(self, key, rows: pd.DataFrame, timerValues) -> None:
+        held: dict = {}
+        for bag, time in zip(rows["props"], rows["updated_at"]):
+            self._write(held, bag, int(time), 0)
+        self.writes.update((json.dumps(held),))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        batch = in_order(rows)
+        if key[1] is None or key[1] == "":  # nobody's rows need no state
+            yield batch.assign(profile_props=None)
+            return
+        held = json.loads(self.writes.get()[0]) if self.writes.exists() else {}
+        text, profiles, new = None, [], []
+        for row in batch.itertuples(index=False):
+            if row.outcome == "profile_update":
+                self._write(held, row.props, int(row.sts), 1)
+                text = None
+            elif row.outcome == "event" and not row.retry:
+                new.append((int(row.request_id), int(row.sts), row.event_name, row.cts, row.props))
+            if text is None:
+                text = "{" + ",".join(f"{json.dumps(k)}:{held[k][2]}" for k in sorted(held)) + "}"
+            profiles.append(text)
+        self.writes.update((json.dumps(held),))
+        yield batch.assign(profile_props=profiles)
+        if new:
+            past = [tuple(r) for r in self.past.get()]
+            if past:
+                ids, times, names, client, props = zip(*past)
+                yield pd.DataFrame({
+                    "request_id": ids, "sts": times, "outcome": "past", "errors": None, "project_id": key[0], "event_name": names,
+                    "event_id": None, "profile_id": key[1], "cts": client, "props": props, "ctx": None, "retry": False,
+                    "profile_props": None})
+            self.past.put(sorted(past + new, key=lambda r: (r[1], r[0]))[-self.max_events:])
+
+    def close(self) -> None:
+        pass
