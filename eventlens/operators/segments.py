@@ -11,6 +11,7 @@ profile is tested against every segment of its tenant.
 
 from __future__ import annotations
 
+import datetime as dt
 import functools
 import json
 import logging
@@ -31,13 +32,17 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Segment:
-    """Rules over a timeframe; without a project_id they apply to every tenant's profiles."""
+    """Rules over a timeframe; without a project_id they apply to every tenant's profiles.
+
+    ``last_ms`` is the length of a timeframe that ends now, whose start and end move with the clock.
+    """
     segment_id: str
     project_id: str | None
     logic: str
     rules: tuple
     start: int | None
     end: int | None
+    last_ms: int | None = None
 
 
 def load_segments(defs: DataFrame, now_ms: int = NOW_MS) -> list[Segment]:
@@ -48,17 +53,18 @@ def load_segments(defs: DataFrame, now_ms: int = NOW_MS) -> list[Segment]:
             rules = tuple(json.loads(r.rules or "[]"))
         except ValueError:
             rules = None
-        start, end = r.tf_start, r.tf_end
+        start, end, last_ms = r.tf_start, r.tf_end, None
         if r.tf_relative:
             start, end = relative_bounds(r.tf_relative, now_ms)
-        out.append(Segment(r.segment_id, r.project_id, (r.logic or "AND").upper(), rules, start, end))
+            last_ms = end - start
+        out.append(Segment(r.segment_id, r.project_id, (r.logic or "AND").upper(), rules, start, end, last_ms))
     return sorted(out, key=lambda s: s.segment_id)
 
 
-def _value_test(v: Column, op: str, value, now_ms: int) -> Column:
+def _value_test(v: Column, op: str, value, now_ms: int | Column) -> Column:
     """Compare a JSON property with a rule value by the value's type."""
     if op.upper() == "IN_RECENT_DAYS":
-        return PR.compare("GTE", J.as_number(v), float(now_ms - float(value) * DAY_MS))
+        return PR.compare("GTE", J.as_number(v), now_ms - float(value) * DAY_MS)
     if isinstance(value, bool):
         return PR.compare(op, J.as_boolean(v), value)
     if isinstance(value, (int, float)):
@@ -159,3 +165,101 @@ def members(events: DataFrame, profiles: DataFrame, segments: list[Segment], now
         return events.sparkSession.createDataFrame([], "segment_id string, project_id string, profile_id string")
     return (cand.select(*KEY, F.explode(F.array_compact(F.array(*hits))).alias("segment_id"))
             .select("segment_id", *KEY))
+
+
+def _contributions(segments: list[Segment], first_ms: int, days: int) -> Column:
+    """For each event rule that an event passes: the rule's number and value, and the days that the event counts for.
+
+    Day ``d`` ends at ``first_ms`` + (d + 1) days. An event counts from the end of the day on which it arrived. A
+    timeframe that ends with the day also starts with it, so there the event drops out again.
+    """
+    at = lambda ms, rounded: (rounded((ms - F.lit(first_ms)) / F.lit(DAY_MS)) - 1).cast("int")
+    none = F.lit(None)
+    found = []
+    for number, (s, rule) in enumerate((s, r) for s in segments for r in s.rules if r.get("type") == "event"):
+        cond = F.lit(True) if s.project_id is None else F.col("project_id") == s.project_id
+        if rule.get("eventName", "*") != "*":
+            cond &= F.col("event_name") == rule["eventName"]
+        since, until = F.col("sts"), []
+        if s.last_ms is None:
+            cond &= in_range(F.col("event_ms"), s.start, s.end)
+        else:
+            since = F.greatest(since, "event_ms")
+            until.append(F.col("event_ms") + F.lit(s.last_ms))
+        for c in rule.get("constraints") or []:
+            value = J.member(F.col("_pv"), c.get("property", ""))
+            if c.get("operator", "EQ").upper() == "IN_RECENT_DAYS":  # holds until the property's time is too long ago
+                until.append(J.as_number(value) + F.lit(float(c["value"]) * DAY_MS))
+                cond &= J.as_number(value).isNotNull()
+            else:
+                cond &= _value_test(value, c.get("operator", "EQ"), c.get("value"), 0)
+        last = F.lit(days - 1)
+        for ms in until:
+            last = F.least(last, at(ms, F.floor))
+        prop, unique = rule.get("aggregationProperty"), str(rule.get("aggregation", "COUNT")).upper() == "UNIQUE"
+        found.append(F.when(cond, F.struct(
+            F.lit(number).alias("rule"), F.greatest(at(since, F.ceil), F.lit(0)).alias("a"), last.alias("b"),
+            (J.number(F.col("_pv"), prop) if prop and not unique else none).cast("double").alias("x"),
+            (J.string(F.col("_pv"), prop) if prop and unique else none).cast("string").alias("u"))))
+    return F.filter(F.array_compact(F.array(*found)), lambda c: c["a"] <= c["b"])
+
+
+def membership_history(events: DataFrame, profiles: DataFrame, segments: list[Segment], first_day: dt.date,
+                       days: int) -> DataFrame:
+    """(segment_id, day, project_id, profile_id): the segments' members at the end of each of ``days`` days.
+
+    One pass over the events serves all days. Events are first added up per
+    profile, rule and range of days that they count for; only those sums are
+    then copied to the days and merged. Profiles and rules are those of today;
+    a profile that isn't stored is a candidate from its first event on.
+    """
+    first_ms = int(dt.datetime.combine(first_day, dt.time(), dt.timezone.utc).timestamp() * 1000)
+    broken = broken_rules(events.sparkSession, segments)
+    for segment_id, error in broken.items():
+        log.warning("segment %s cannot be evaluated: %s", segment_id, error)
+    segments = [s for s in segments if s.segment_id not in broken and s.rules]
+    known = events.where(F.col("profile_id").isNotNull()).withColumn("_pv", J.parse("props"))
+    day = F.greatest(F.ceil((F.col("sts") - first_ms) / DAY_MS) - 1, F.lit(0)).cast("int")
+    seen = known.select(*KEY, day.alias("since")).unionByName(profiles.select(*KEY, F.lit(0).alias("since")))
+    grid = seen.groupBy(*KEY).agg(F.min("since").alias("since")).where(F.col("since") < days).select(
+        *KEY, F.explode(F.sequence("since", F.lit(days - 1))).alias("d"))
+    if any(r.get("type") == "event" for s in segments for r in s.rules):
+        parts = (known.select(*KEY, F.explode(_contributions(segments, first_ms, days)).alias("c")).select(*KEY, "c.*")
+                 .groupBy(*KEY, "rule", "a", "b").agg(
+                     F.count("*").alias("n"), F.count("x").alias("nx"), F.sum("x").alias("sum"), F.min("x").alias("min"),
+                     F.max("x").alias("max"), F.collect_set("u").alias("texts")))
+        values = (parts.withColumn("d", F.explode(F.sequence("a", "b"))).groupBy(*KEY, "d", "rule").agg(
+            F.struct(F.sum("n").cast("double").alias("COUNT"), F.sum("sum").alias("SUM"), F.min("min").alias("MIN"),
+                     F.max("max").alias("MAX"), F.try_divide(F.sum("sum"), F.sum("nx")).alias("AVG"),
+                     F.size(F.array_distinct(F.flatten(F.collect_list("texts")))).cast("double").alias("UNIQUE")).alias("v"))
+            .groupBy(*KEY, "d").agg(F.map_from_entries(F.collect_list(F.struct("rule", "v"))).alias("values")))
+        grid = grid.join(values, [*KEY, "d"], "left")
+    grid = grid.join(profiles.dropDuplicates(list(KEY)).select(*KEY, J.parse("props").alias("_pp")), list(KEY), "left")
+    now = F.lit(first_ms) + (F.col("d") + 1) * F.lit(DAY_MS)
+    hits, number = [], 0
+    for s in segments:
+        tests = []
+        for rule in s.rules:
+            if rule.get("type") == "event":
+                kind = str(rule.get("aggregation", "COUNT")).upper()
+                value = F.col("values")[F.lit(number)][kind]
+                number += 1
+                if kind in ("COUNT", "SUM", "UNIQUE"):
+                    value = F.coalesce(value, F.lit(0.0))
+                tests.append(PR.compare(rule.get("comparisonOp", "EQ"), value, rule.get("comparisonValue")))
+            else:
+                tests.append(_value_test(J.member(F.col("_pp"), rule.get("property", "")), rule.get("operator", "EQ"),
+                                         rule.get("value"), now))
+        ours = F.lit(True) if s.project_id is None else F.col("project_id") == s.project_id
+        hits.append(F.when(ours & functools.reduce(operator.or_ if s.logic == "OR" else operator.and_, tests), F.lit(s.segment_id)))
+    found = grid.select(*KEY, "d", F.explode(F.array_compact(F.array(*hits, F.lit(None).cast("string")))).alias("segment_id"))
+    return found.select("segment_id", F.date_add(F.lit(first_day), F.col("d")).alias("day"), *KEY)
+
+
+def segment_sizes(history: DataFrame, segments: list[Segment], first_day: dt.date, days: int) -> DataFrame:
+    """(segment_id, day, members) for every segment and day of ``membership_history``, zeros included."""
+    spark = history.sparkSession
+    every = spark.createDataFrame([(s.segment_id,) for s in segments], "segment_id string").select(
+        "segment_id", F.explode(F.sequence(F.lit(first_day), F.lit(first_day + dt.timedelta(days - 1)))).alias("day"))
+    counts = history.groupBy("segment_id", "day").agg(F.count("*").alias("members"))
+    return every.join(counts, ["segment_id", "day"], "left").fillna(0, ["members"])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,6 +67,21 @@ def segment_members(spark: SparkSession, base: str, now_ms: int = NOW_MS) -> Dat
     return SG.members(events(spark, base), known_profiles(spark, base), segs)
 
 
+def segment_membership_history(spark: SparkSession, base: str, first_day: dt.date = dt.date(2026, 3, 1),
+                               days: int = 92) -> DataFrame:
+    """Members of every saved segment at the end of each UTC day of the period."""
+    segs = SG.load_segments(tables.segment_defs(spark, base))
+    return SG.membership_history(events(spark, base), known_profiles(spark, base), segs, first_day, days)
+
+
+def write_segment_sizes(spark: SparkSession, base: str, path: str, first_day: dt.date = dt.date(2026, 3, 1),
+                        days: int = 92) -> None:
+    """Write each segment's size at the end of each day, zeros included."""
+    segs = SG.load_segments(tables.segment_defs(spark, base))
+    history = segment_membership_history(spark, base, first_day, days)
+    SG.segment_sizes(history, segs, first_day, days).write.mode("overwrite").parquet(path)
+
+
 def segment_events(spark: SparkSession, base: str, timeframe: str = "last_7_days", now_ms: int = NOW_MS,
                    event_name: str = "error", prop: str = "error_code", needle: str = "PAYMENT") -> DataFrame:
     """Events in a segment's timeframe matching its predicate (name and a property containing text)."""
