@@ -10,6 +10,9 @@ NULL, the second a variant null.
 
 from __future__ import annotations
 
+import json
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -77,11 +80,6 @@ def is_set(value: Column) -> Column:
     return F.coalesce(value.isNotNull() & ~F.is_variant_null(value), F.lit(False))
 
 
-def is_present(value: Column) -> Column:
-    """True when the key is present, JSON null included."""
-    return value.isNotNull()
-
-
 def number(bag: Column, key: str) -> Column:
     return as_number(member(bag, key))
 
@@ -94,6 +92,12 @@ def boolean(bag: Column, key: str) -> Column:
     return as_boolean(member(bag, key))
 
 
+def typed_text(bag: Column, key: str) -> Column:
+    """The JSON text of a number or string under ``key``, else NULL: for counts, which take both types."""
+    v = member(bag, key)
+    return F.when(kind(v).isin("number", "string"), F.to_json(v))
+
+
 def text(bag: Column, key: str) -> Column:
     return as_text(member(bag, key))
 
@@ -105,6 +109,16 @@ def json_path(keys: list[str]) -> str | None:
     return "$" + "".join(f"['{k}']" for k in keys)
 
 
+def _own_number_text(text: Column, key: str, value: Column) -> Column:
+    """A number as the bag writes it (``12.50``, ``1e5``), which parsing loses; NULL if it can't be found.
+
+    Of several numbers under the same key at different depths, the first with this value is taken.
+    """
+    name = re.escape(json.dumps(key, ensure_ascii=False))
+    found = F.regexp_extract_all(text, F.lit(r"[{,]\s*" + name + r"\s*:\s*(-?[0-9][0-9.eE+-]*)\s*[,}]"), F.lit(1))
+    return F.get(F.filter(found, lambda t: t.try_cast("double") == value.cast("double")), F.lit(0))
+
+
 def written_text(text: Column, keys: list[str], value: Column) -> Column:
     """JSON text of a value as the bag writes it: strings quoted and escaped, numbers
     and objects in their written form; NULL when missing or JSON null.
@@ -115,6 +129,7 @@ def written_text(text: Column, keys: list[str], value: Column) -> Column:
     k = kind(value)
     path = json_path(keys)
     raw = F.get_json_object(text, path) if path else F.to_json(value)
+    raw = F.when(k == "number", F.coalesce(_own_number_text(text, keys[-1], value), raw)).otherwise(raw)
     return F.when(k == "string", F.to_json(value)).when(k.isNotNull() & (k != "null"), raw)
 
 
@@ -123,4 +138,5 @@ def written_plain_text(text: Column, keys: list[str], value: Column) -> Column:
     k = kind(value)
     path = json_path(keys)
     raw = F.get_json_object(text, path) if path else F.to_json(value)
+    raw = F.when(k == "number", F.coalesce(_own_number_text(text, keys[-1], value), raw)).otherwise(raw)
     return F.when(k == "string", value.cast("string")).when(k.isNotNull() & (k != "null"), raw)

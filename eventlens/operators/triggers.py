@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import functools
 import json
-import logging
 import operator
 import re
 from dataclasses import dataclass
@@ -24,9 +23,9 @@ from pyspark.sql import types as T
 
 from eventlens.functions import json as J
 from eventlens.functions import predicates as PR
+from eventlens.functions.sql import lenient_sql, quiet_analyzer
 from eventlens.model import HISTORY_MAX_EVENTS, KEY
 from eventlens.operators import sequence as S
-from eventlens.operators.attributes import lenient_sql
 from eventlens.operators.specs import collect_spec
 
 ENVELOPE = ("event_id", "project_id", "event_name", "cts", "sts", "profile_id")
@@ -154,22 +153,19 @@ def constraint_filter(pairs: DataFrame, rules: list[Rule], profiles: DataFrame |
 
 
 def condition_names(spark: SparkSession, condition: str, fixed: T.StructType) -> dict[str, str] | None:
-    """Property names a condition reads, each with ``number`` or ``string``; None when
-    the condition does not analyze.
+    """Property names a condition reads, each with ``number``, ``string`` or, if it is only
+    counted, ``any``; None when the condition does not analyze.
 
     Spark's analyzer reports unresolved columns one at a time. A name is text if
     the condition then needs fewer casts than with a number, as in ``coupon = 'NEW'``.
     """
-    quiet = logging.getLogger("SQLQueryContextLogger")
-    level = quiet.level
-    quiet.setLevel(logging.CRITICAL)
-    try:
+    with quiet_analyzer():
         return _discover(spark, condition, fixed)
-    finally:
-        quiet.setLevel(level)
 
 
-_NAME_TYPES = {"number": T.DoubleType(), "string": T.StringType()}
+_NAME_TYPES = {"number": T.DoubleType(), "string": T.StringType(), "any": T.StringType(), "uncountable": T.VariantType()}
+#: How a name of each kind is read. What is only counted may be a number or a text.
+NAME_READERS = {"number": J.number, "string": J.string, "any": J.typed_text}
 
 
 def _casts(spark: SparkSession, condition: str, fixed: T.StructType, names: dict[str, str]) -> int:
@@ -193,12 +189,14 @@ def _discover(spark: SparkSession, condition: str, fixed: T.StructType) -> dict[
                 return None
             names[name.strip("`")] = "number"
     for name in list(names):
-        try:
-            casts = _casts(spark, condition, fixed, names | {name: "string"})
-        except AnalysisException:  # the condition works with a number only
-            continue
-        if casts < least:
-            names[name], least = "string", casts
+        for kind in ("string", "any"):
+            try:
+                # A variant can be counted, but it has no order and fits no operator.
+                casts = _casts(spark, condition, fixed, names | {name: "uncountable" if kind == "any" else kind})
+            except AnalysisException:
+                continue
+            if casts < least or (casts == least and kind == "any"):
+                names[name], least = kind, casts
     return names
 
 
@@ -241,7 +239,7 @@ def condition_filter(pairs: DataFrame, history_events: DataFrame, rules: list[Ru
             .join(cand.select(*KEY).distinct(), list(KEY), "left_semi")
             .withColumn("_pv", J.parse("props")))
     hist = hist.select(*KEY, "event_id", "event_name", "sts", "cts",
-                       *[(J.number if kind == "number" else J.string)(F.col("_pv"), name).alias(held[name, kind])
+                       *[NAME_READERS[kind](F.col("_pv"), name).alias(held[name, kind])
                          for name, kind in reads])
     ranked = S.ranked(hist, list(KEY), [F.col("sts").asc(), F.col("event_id").asc()], S.time_chunk("sts"),
                       rank_col="_seq")
@@ -311,7 +309,7 @@ _ENVELOPE_PATHS = ("rule_id", "event_id", "project_id", "profile_id", "event_nam
 
 
 def _escaped(text: Column) -> Column:
-    inner = F.regexp_extract(F.to_json(F.array(text)), r'^\["(.*)"\]$', 1)
+    inner = F.regexp_extract(F.to_json(F.array(text)), r'(?s)\A\["(.*)"\]\z', 1)
     return F.coalesce(F.when(text.isNotNull(), inner), F.lit(""))
 
 

@@ -94,7 +94,7 @@ def evaluate_rules(cfg: LiveConfig, events: DataFrame, past: DataFrame, batch_id
     firings.where(F.col("rule_id").isin(*once)).select("rule_id", *KEY).distinct().write.mode("overwrite").parquet(
         folder(cfg, "fired", batch_id))
     outputs = TR.render_payloads(TR.expand_actions(firings, rules_df), rules).withColumn("triggered_at", F.col("sts"))
-    sinks.keyed_json(outputs, F.concat_ws(":", "project_id", F.coalesce("profile_id", F.lit("null"))), [
+    sinks.keyed_json(outputs, sinks.profile_key(), [
         "rule_id", "event_id", "profile_id", "project_id", "action_index", "action_type", "rendered_payload", "triggered_at"]) \
         .write.mode("overwrite").parquet(folder(cfg, "triggers", batch_id))
     return firings.select("request_id", "rule_id")

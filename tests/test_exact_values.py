@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlens.functions import formulas
-from eventlens.operators.triggers import Rule, condition_filter, condition_names
+from eventlens.functions import json as J
+from eventlens.operators.attributes import AttributeDef, compute_event_attributes, compute_profile_attributes
+from eventlens.operators.triggers import Rule, _escaped, condition_filter, condition_names
 from eventlens.plans import reports
 from eventlens.sources import ingest, sinks
 from tests.conftest import data_dir
@@ -78,3 +80,53 @@ def test_export_keeps_spaces(spark, tmp_path):
     sinks.export(df, str(tmp_path))
     assert spark.read.text(str(tmp_path / "csv")).where("value like 'page%'").first()[0].startswith("page_view ,") or \
         spark.read.text(str(tmp_path / "csv")).where("value like '\"page%'").count() == 1
+
+
+def test_an_earlier_copy_dated_another_day_moves_the_event(spark, tmp_path):
+    """The late copy is the one that counts, and the day that it leaves becomes empty."""
+    row = lambda sts: spark.createDataFrame([("e1", "p", "view", None, sts, None, "{}", "{}")], EVENT)
+    path = str(tmp_path / "events")
+    sinks.merge_event_table(row(DAY * 11), path)
+    for _ in range(2):
+        assert [r.sts for r in sinks.merge_event_table(row(DAY * 10), path).collect()] == [DAY * 10]
+
+
+def test_numbers_and_texts_keep_their_written_form(spark):
+    df = spark.createDataFrame([('{"a": 12.50, "o": {"a": 3.10}, "b":1e5, "s": "x\u0085\\"a\\": 7.0,", "i": 7}',)], "props string")
+    bag = J.parse("props")
+    texts = [J.written_plain_text(F.col("props"), keys, F.try_variant_get(bag, "$." + ".".join(keys), "variant")).alias(str(i))
+             for i, keys in enumerate([["a"], ["o", "a"], ["b"], ["i"], ["s"]])]
+    assert list(df.select(*texts).first()) == ["12.50", "3.10", "1e5", "7", 'x\u0085"a": 7.0,']
+    assert df.select(_escaped(J.string(bag, "s")).alias("v")).first().v == 'x\u0085\\"a\\": 7.0,'
+
+
+def test_counts_take_numbers_and_texts(spark):
+    """Made-up events whose property changes its type."""
+    history = spark.createDataFrame([(f"e{i}", "p", "a", "buy", i, None, bag) for i, bag in enumerate(
+        ['{"c": "NEW"}', '{"c": 7}', '{"c": true}', '{"c": "7"}'])],
+        "event_id string, project_id string, profile_id string, event_name string, sts long, cts long, props string")
+    conditions = {"count(c) = 3": True, "count(distinct c) = 3": True, "sum(c) = 7": True, "min(c) >= 7": True}
+    rules = [Rule(f"r{i}", "p", "every_time", None, c, ()) for i, c in enumerate(conditions)]
+    pairs = history.where("event_id = 'e3'").crossJoin(spark.createDataFrame([(r.rule_id,) for r in rules], "rule_id string"))
+    assert condition_filter(pairs, history, rules).count() == len(rules)
+    defs = [AttributeDef("p", f"f{i}", "number", True, f, i, i) for i, f in enumerate(
+        ["count(c)", "sum(c)", "max(undeclared)", "broken(", "min(sts)"])]
+    values, broken = compute_profile_attributes(history, defs)
+    assert {r.attr_name: r.value for r in values.collect()} == {"f0": 3, "f1": 7, "f2": None, "f3": None, "f4": 0}
+    assert [name for _, name, _ in broken] == ["f3"]
+
+
+def test_event_formulas_read_any_property(spark):
+    events = spark.createDataFrame([("p", "e1", '{"price": "9.5", "n": 2, "page": "/a/b"}'), ("p", "e2", '{"price": true, "n": 2, "page": 3}')],
+                                   "project_id string, event_id string, props string")
+    formulas = ["price * n", "f0 + 1", "size(split(page, '/'))"]
+    values, broken = compute_event_attributes(events, [AttributeDef("p", f"f{i}", "number", True, f, i, i) for i, f in enumerate(formulas)])
+    assert not broken
+    assert {(r.event_id, r.attr_name): r.value and float(r.value) for r in values.collect()} == {
+        ("e1", "f0"): 19, ("e1", "f1"): 20, ("e1", "f2"): 3, ("e2", "f0"): None, ("e2", "f1"): None, ("e2", "f2"): 1}
+
+
+def test_patterns_are_judged_by_spark(spark):
+    row = spark.range(1).select(formulas.regex_match(F.lit("añb"), r"\p{L}+").alias("a"), formulas.regex_match(F.lit("a"), "[").alias("b"),
+                                formulas.date_format_utc(F.lit(0), "YYYY-ww").alias("c")).first()
+    assert tuple(row) == (True, False, None)
