@@ -21,6 +21,8 @@ from eventlens.llm.words import SPACE, Texts, _table, pieces, repeats, windows
 BITS = 17
 #: Labelled documents that the model is fitted on, at most.
 SAMPLE_ROWS = 4000
+#: Sampled texts that one step of the fit looks at together.
+TEXTS_AT_ONCE = 256
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 MIN_PROBABILITY = 0.5
@@ -105,10 +107,16 @@ def fit_quality(documents: DataFrame, labels: DataFrame, limit: int = SAMPLE_ROW
     share = np.where(y == 1, 0.5 / max(y.mean(), 1e-9), 0.5 / max(1 - y.mean(), 1e-9)) / len(y)
     w, bias = np.zeros(2 << BITS), 0.0
     m, v = np.zeros(len(w) + 1), np.zeros(len(w) + 1)
+    # A few hundred texts at a time, so that no array of all the sample's terms is made again.
+    cuts = np.searchsorted(row, np.arange(0, len(y) + TEXTS_AT_ONCE, TEXTS_AT_ONCE))
     for step in range(1, passes + 1):  # Adam on the whole sample, both classes weighing the same
-        margin = np.bincount(row, x * w[col], len(y)) + bias
-        error = (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - y) * share
-        slope = np.append(np.bincount(col, x * error[row], len(w)) + 1e-6 * w, error.sum())
+        slope = np.append(1e-6 * w, 0.0)
+        for start, a, b in zip(range(0, len(y), TEXTS_AT_ONCE), cuts, cuts[1:]):
+            r, c, part = row[a:b] - start, col[a:b], slice(start, start + TEXTS_AT_ONCE)
+            margin = np.bincount(r, x[a:b] * w[c], len(y[part])) + bias
+            error = (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - y[part]) * share[part]
+            slope[:-1] += np.bincount(c, x[a:b] * error[r], len(w))
+            slope[-1] += error.sum()
         m, v = 0.9 * m + 0.1 * slope, 0.99 * v + 0.01 * slope**2
         change = 0.05 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-9)
         w, bias = w - change[:-1], bias - change[-1]
