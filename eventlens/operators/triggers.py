@@ -281,6 +281,22 @@ def _passing(joined: DataFrame, types: dict[str, str], held: dict[tuple[str, str
     return evaluated.where(F.coalesce(pick, F.lit(False))).select(*KEY, "event_id", "rule_id")
 
 
+def true_of_no_events(spark: SparkSession, rules: list[Rule]) -> list[str]:
+    """The rules whose condition holds for an empty history, as an event without a profile has."""
+    fixed = T.StructType([T.StructField("event_name", T.StringType()), T.StructField("sts", T.LongType()),
+                          T.StructField("cts", T.LongType())])
+    holds: dict[str, bool] = {}
+    for condition in {r.condition for r in rules if r.condition}:
+        names = condition_names(spark, condition, fixed)
+        if names is None:
+            continue
+        schema = T.StructType(fixed.fields + [T.StructField(n, _NAME_TYPES[t]) for n, t in names.items()])
+        with lenient_sql(spark):
+            row = spark.createDataFrame([], schema).agg(F.expr(condition).cast("boolean").alias("v")).first()
+        holds[condition] = bool(row.v)
+    return [r.rule_id for r in rules if holds.get(r.condition)]
+
+
 def apply_frequency(passing: DataFrame, rules: list[Rule], fired: DataFrame | None = None) -> DataFrame:
     """Every-time rules fire on every pair; once-per-profile rules only on the
     earliest pair by (sts, event_id) per (rule, profile), skipping keys in
