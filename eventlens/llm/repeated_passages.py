@@ -196,7 +196,9 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
 
     A character that is cut in two goes as well. A null text stays null.
     """
-    columns = documents.columns
+    # Other columns get plain numbers for names meanwhile, so that none is taken for one made here.
+    columns = ["text" if c == "text" else f"_{i}" for i, c in enumerate(documents.columns)]
+    names, documents = documents.columns, documents.toDF(*columns)
     clear, rest = _with_spans(documents)
 
     def cut(batches):
@@ -207,7 +209,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(texts, pa.string()) if c == "text" else batch.column(c) for c in columns], columns).filter(left)
 
-    return clear.select(*columns).union(rest.select(*columns, "spans").mapInArrow(cut, documents.schema))
+    return clear.select(*columns).union(rest.select(*columns, "spans").mapInArrow(cut, documents.schema)).toDF(*names)
 
 
 def passage_removal(spark: SparkSession, base: str) -> DataFrame:

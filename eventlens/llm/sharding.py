@@ -21,11 +21,6 @@ SHARDS = 16
 LEVEL_BITS = 5
 
 
-def text_level(column: str) -> Column:
-    """Level of a short name by its checksum: equal names share one. Null has level 0."""
-    return F.coalesce(F.crc32(F.col(column).cast("string").cast("binary")) % (1 << LEVEL_BITS), F.lit(0)).cast("int")
-
-
 def size_level(column: str) -> Column:
     """Level of a size on a logarithmic scale."""
     return F.least(F.floor(F.log2(F.col(column) + 1)), F.lit((1 << LEVEL_BITS) - 1)).cast("int")
@@ -80,6 +75,17 @@ def with_rank(df: DataFrame, by: list[str], name: str = "rank") -> DataFrame:
             .withColumn(name, F.col("_before") + F.col("_id").bitwiseAND((1 << 33) - 1)).drop("_id", "_range", "_before"))
 
 
+def with_name_level(df: DataFrame, column: str) -> DataFrame:
+    """Add ``<column>_level``: the place of a name among the distinct ones, spread over all levels.
+
+    Neighbouring names get the same or neighbouring levels, so a shard covers a short range of names. Null comes first.
+    """
+    names = with_rank(df.groupBy(column).agg(F.count("*").alias("rows")), [column]).select(F.col(column).alias("_name"), "rank")
+    names = saved(names, "name-levels")
+    level = F.expr(f"cast(rank * {1 << LEVEL_BITS} div {max(names.count(), 1)} as int)")
+    return df.join(names.select("_name", level.alias(f"{column}_level")), F.col(column).eqNullSafe(F.col("_name"))).drop("_name")
+
+
 def shard_documents(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
     """doc_id, size, text_crc32, curve, shard and slot of every document; the shards' counts differ by one at most.
 
@@ -91,7 +97,8 @@ def shard_documents(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
         "doc_id", "lang", "source", (F.octet_length(text) + 1).cast("bigint").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64("doc_id", text).alias("tie")), "shard-columns")
     total = rows.count()
-    curved = with_curve(rows, [text_level("lang"), text_level("source"), size_level("size")])
+    levels = with_name_level(with_name_level(rows, "lang"), "source")
+    curved = with_curve(levels, [F.col("source_level"), F.col("lang_level"), size_level("size")])
     ranked = with_rank(curved, ["curve", "tie", "doc_id"])
     shard = F.expr(f"(rank * {shards}) div {max(total, 1)}")
     first = F.expr(f"(shard * {max(total, 1)} + {shards - 1}) div {shards}")

@@ -9,6 +9,8 @@ key of the corpus, at a few bits per listed key, and pages need no join.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,17 +50,12 @@ def longest_rule(host: Column, path: Column, rules=RULES) -> tuple[Column, Colum
     return rule, verdict
 
 
-def build_cascade(keys: DataFrame) -> list[tuple[DataFrame, int]] | None:
-    """Filter and size in bits of each level, from a table of distinct ``key`` and ``listed``.
-
-    Returns None if a level would exceed ``MAX_FILTER_BYTES``; the listing is then to be joined.
-    """
+def build_cascade(keys: DataFrame) -> list[tuple[DataFrame, int]]:
+    """Filter and size in bits of each level, from a table of distinct ``key`` and ``listed``."""
     levels: list[tuple[DataFrame, int]] = []
     inside, rest = keys.where("listed"), keys.where("not listed")
     while n := inside.count():
         bits = filter_bits(n)
-        if bits > 8 * MAX_FILTER_BYTES:
-            return None
         words = saved(make_filter(inside, bits, len(levels)), "url-filter")
         wrong = saved(rest.where(holds(words, F.col("key"), bits, len(levels))), "url-filter-errors")
         levels.append((words, bits))
@@ -75,7 +72,7 @@ def in_cascade(levels: list[tuple[DataFrame, int]], key: Column) -> Column:
     return answer
 
 
-def judge_urls(pages: DataFrame, keys: DataFrame, rules=RULES) -> DataFrame:
+def judge_urls(pages: DataFrame, keys: DataFrame, rules=RULES, max_filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
     """page_id, host, path, rule, verdict and listed for every page.
 
     ``keys`` holds every host and path of the pages once as ``key``, with
@@ -85,21 +82,24 @@ def judge_urls(pages: DataFrame, keys: DataFrame, rules=RULES) -> DataFrame:
     rule, verdict = longest_rule(F.col("host"), F.col("path"), rules)
     judged = pages.select("page_id", url_host(url).alias("host"), url_path(url).alias("path"))
     judged = judged.select("*", F.concat("host", "path").alias("key"), rule.alias("rule"), verdict.alias("ruled"))
-    levels = build_cascade(keys)
-    if levels is None:
-        listed = keys.where("listed").select("key", F.lit(True).alias("listed"))
-        judged = judged.join(listed, "key", "left").withColumn("listed", F.coalesce("listed", F.lit(False)))
-    else:
-        judged = judged.withColumn("listed", in_cascade(levels, F.col("key")))
+    # A long listing is split by hash into cascades of a bounded size, each for its own share of the pages.
+    parts = filter_bits(keys.where("listed").count()) // (8 * max_filter_bytes) + 1
+    part = F.pmod(F.xxhash64("key", F.lit("part")), F.lit(parts))
+    judged = reduce(DataFrame.union, [
+        judged.where(part == k).withColumn("listed", in_cascade(build_cascade(keys.where(part == k)), F.col("key")))
+        if parts > 1 else judged.withColumn("listed", in_cascade(build_cascade(keys), F.col("key"))) for k in range(parts)])
     return judged.select("page_id", "host", "path", "rule",
                          F.coalesce("ruled", F.when(F.col("listed"), "block").otherwise("allow")).alias("verdict"), "listed")
 
 
 def junk_addresses(pages: DataFrame) -> DataFrame:
-    """Every host and path once as ``key``; listed if one of its pages is full of repeated symbols."""
+    """Every host and path once as ``key``; listed if one of its pages is full of repeated symbols.
+
+    Pages without a host and path share no address, so that one is never listed.
+    """
     junk = F.coalesce(F.regexp_count("html", F.lit(JUNK_RUN)) >= JUNK_RUNS, F.lit(False))
     return pages.groupBy(F.concat(url_host(F.col("url")), url_path(F.col("url"))).alias("key")).agg(
-        F.bool_or(junk).alias("listed"))
+        F.bool_or(junk).alias("listed")).withColumn("listed", F.col("listed") & (F.col("key") != ""))
 
 
 def page_verdicts(spark: SparkSession, base: str) -> DataFrame:

@@ -78,3 +78,12 @@ def test_passages_equal_brute_force(documents, texts):
 def test_no_documents(no_documents):
     assert near_duplicates(no_documents).count() == 0
     assert remove_repeats(no_documents).count() == 0
+
+
+def test_columns_may_have_any_name(spark):
+    passage = "the same long passage " * 20
+    rows = spark.createDataFrame([(1, passage + "one", 5, "a"), (2, passage + "two", 6, "b"), (3, "else", 7, None)],
+                                 "print long, text string, spans long, head string")
+    found = remove_repeats(rows)
+    assert found.columns == rows.columns
+    assert {(r["print"], r.spans, r.head) for r in found.collect()} == {(1, 5, "a"), (2, 6, "b"), (3, 7, None)}

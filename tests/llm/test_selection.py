@@ -67,6 +67,17 @@ def test_shards_are_even_and_gapless(documents, no_documents, texts):
     assert sharding.shard_documents(no_documents).count() == 0
 
 
+def test_a_shard_covers_few_names(spark):
+    """A reader that filters by source or language can skip most of 16 shards by their least and greatest names."""
+    rows = spark.range(4000).selectExpr("id as doc_id", "repeat('a', int(pow(2, hash(id) % 6 + 6))) as text",
+                                        "concat('s', 10 + abs(hash(id, 1)) % 20) as source", "concat('l', abs(hash(id, 2)) % 4) as lang")
+    found = sharding.shard_documents(rows).join(rows, "doc_id")
+    for name in ("source", "lang"):
+        ranges = found.groupBy("shard").agg(F.min(name), F.max(name)).collect()
+        names = [r[0] for r in rows.select(name).distinct().collect()]
+        assert sum(low <= n <= high for _, low, high in ranges for n in names) / len(names) <= 8, name
+
+
 def test_curve_visits_every_cell_without_jumps(spark):
     side = 1 << sharding.LEVEL_BITS
     cells = spark.range(side**2).select((F.col("id") % side).cast("int").alias("x"), (F.col("id") / side).cast("int").alias("y"))
@@ -84,8 +95,10 @@ def test_url_verdicts(spark):
     assert [(rows[i].rule, rows[i].verdict) for i in range(4)] == [
         ("example.org/en/1", "block"), ("example.org/es/", "block"), ("com/de/", "block"), ("com/fr/", "allow")]
     key = {i: rows[i].host + rows[i].path for i in rows}
-    listed = {key[i] for i in rows if i % 3 == 1}
+    listed = {key[i] for i in rows if i % 3 == 1} - {""}  # pages without an address have nothing in common
     assert all(r.listed == (key[i] in listed) for i, r in rows.items())
+    in_parts = url_filter.judge_urls(pages, url_filter.junk_addresses(pages), max_filter_bytes=4)
+    assert sorted(in_parts.collect()) == sorted(rows.values())
     assert rows[7].host == rows[7].path == rows[8].host == "" and rows[10].host == "c.net" and rows[11].rule == "org/"
 
 
