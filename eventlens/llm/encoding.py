@@ -23,11 +23,6 @@ from eventlens.llm.words import pieces
 WORD_TOKENIZER = "word_bpe_49k.json"
 
 
-@lru_cache(4)
-def _ids(path: str, leaf: int) -> PartStore:
-    return PartStore(path, lambda ids: np.array(ids, np.int32), leaf)
-
-
 @lru_cache(4)
 def _digests(path: str) -> PartStore:
     """For each part: number of ids, ids in decimals, and text; a joining space precedes each text."""
@@ -42,9 +37,10 @@ def encode_texts(documents: DataFrame, path: str, leaf: int = LONG) -> DataFrame
     rest = [c for c in documents.columns if c not in ("text", "token_ids")]
 
     def encode(batches):
+        # The store lives as long as its task, so workers that go on to other work don't hold it.
+        store = PartStore(path, lambda ids: np.array(ids, np.int32).tobytes(), leaf)
         for batch in pieces(batches):
-            parts = _ids(path, leaf).look_up(batch.column("text").to_pylist())
-            ids = [np.concatenate(p) if p else np.zeros(0, np.int32) for p in parts]
+            ids = [np.frombuffer(b"".join(p), np.int32) for p in store.look_up(batch.column("text").to_pylist())]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in rest), pa.array(ids, pa.list_(pa.int32()))],
                                              [*rest, "token_ids"])
 
