@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import functools
 import operator
 from dataclasses import dataclass, field
@@ -178,3 +179,33 @@ def zero_filled(counts: DataFrame, row: str, column: str, value: str) -> DataFra
     grid = counts.select(row).distinct().select(row, F.explode(labels).alias(column))
     return (grid.join(counts, [row, column], "left")
             .withColumn(value, F.coalesce(F.col(value), F.lit(0)).cast("bigint")))
+
+
+# ---------------------------------------------------------------- activity
+
+def rolling_active(events: DataFrame, windows: dict[str, int], first_day: dt.date, days: int) -> DataFrame:
+    """Distinct active profiles per tenant for every day, over windows of days that end with it.
+
+    ``windows`` maps a column's name to its number of days. An active day makes
+    the profile count from then until its next active day or the end of the
+    window, whichever comes first. So each active day adds one and takes one
+    away, and running totals of these changes per tenant are the counts: no row
+    is copied for each day of a window.
+    """
+    active = events.where("profile_id is not null").select(
+        "project_id", "profile_id", F.floor(F.col("event_ms") / DAY_MS).cast("bigint").alias("day")).distinct()
+    following = F.lead("day").over(Window.partitionBy("project_id", "profile_id").orderBy("day"))
+    change = lambda day, of, by: F.struct(day.alias("day"), *[
+        F.lit(by if of in (None, name) else 0).cast("bigint").alias(name) for name in windows])
+    day = F.col("day")
+    ends = [change(F.least(day + n, F.coalesce("next", day + n)), name, -1) for name, n in windows.items()]
+    changes = active.withColumn("next", following).select("project_id", F.inline(F.array(change(day, None, 1), *ends)))
+    start = (first_day - dt.date(1970, 1, 1)).days
+    shown = active.select("project_id").distinct().select("project_id", F.explode(F.sequence(
+        F.lit(start).cast("bigint"), F.lit(start + days - 1).cast("bigint"))).alias("day"), *[
+        F.lit(0).cast("bigint").alias(name) for name in windows])
+    daily = changes.unionByName(shown).groupBy("project_id", "day").agg(*[F.sum(name).alias(name) for name in windows])
+    to_date = Window.partitionBy("project_id").orderBy("day")
+    return (daily.select("project_id", "day", *[F.sum(name).over(to_date).alias(name) for name in windows])
+            .where(day.between(start, start + days - 1))
+            .withColumn("day", F.date_from_unix_date(day.cast("int"))))

@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 from eventlens.functions import json as J
 from eventlens.model import NOW_MS
 from eventlens.operators import reports as R
-from eventlens.operators.events import absolute_bounds, in_range, relative_bounds
+from eventlens.operators.events import EVENT_COLUMNS, absolute_bounds, in_range, relative_bounds
 
 TEXT_COLUMNS = ("event_id", "project_id", "event_name", "profile_id")
 TIME_COLUMNS = ("cts", "sts", "event_ms")
 NUMERIC_OPERATORS = ("equals", "not_equals", "greater_than", "less_than")
 BOOLEAN_OPERATORS = ("true", "false")
+#: Measures whose result is one whole event of the group.
+EVENT_MEASURES = {"first_event": F.min_by, "last_event": F.max_by}
 
 
 @dataclass(frozen=True)
@@ -47,7 +49,7 @@ class ReportRequest:
         if self.measure == "tops":
             if self.attribute is None:
                 raise ValueError("measure 'tops' needs an attribute")
-        else:
+        elif self.measure not in EVENT_MEASURES:
             R.measure(self.measure, None if self.attribute is None else F.lit(None))
 
 
@@ -81,6 +83,9 @@ def report(events: DataFrame, request: ReportRequest, now_ms: int = NOW_MS) -> D
     Group values are strings; other values form a group of their own, NULL.
     Raises ValueError for a missing bound, a start after the end, an empty
     list of events, or a measure without the attribute it needs.
+
+    ``first_event`` and ``last_event`` return the columns of the group's least or
+    greatest event by (event_ms, event_id) instead of a value.
     """
     request.check()
     wanted = in_range(F.col("event_ms"), *request.bounds(now_ms))
@@ -92,11 +97,18 @@ def report(events: DataFrame, request: ReportRequest, now_ms: int = NOW_MS) -> D
     elif request.measure == "count_unique":
         measured = text_attribute(request.attribute) if request.attribute in TEXT_COLUMNS + TIME_COLUMNS else (
             J.as_plain_text(_property(request.attribute)))
-    elif request.measure != "count":
+    elif request.measure != "count" and request.measure not in EVENT_MEASURES:
         measured = number_attribute(request.attribute)
-    value = R.measure("count" if request.measure == "tops" else request.measure, F.col("_x"))
     rows = events.where(wanted & R.condition_tree(request.where, _tested))
     names = [f"group_{i}" for i in range(1, len(groups) + 1)]
+    if request.measure in EVENT_MEASURES:
+        event = EVENT_MEASURES[request.measure](F.struct(*EVENT_COLUMNS), F.struct("event_ms", "event_id"))
+        # The tenant is a group by a name of its own, as the event has a project_id too.
+        found = rows.groupBy(F.col("project_id").alias("_tenant"), *[text_attribute(g).alias(n) for g, n in zip(groups, names)]).agg(
+            event.alias("_event"))
+        return found.select(F.col("_tenant").alias("project_id"), *names,
+                            *[f"_event.{c}" for c in EVENT_COLUMNS if c != "project_id"])
+    value = R.measure("count" if request.measure == "tops" else request.measure, F.col("_x"))
     return (rows.select("project_id", *[text_attribute(g).alias(n) for g, n in zip(groups, names)], measured.alias("_x"))
             .groupBy("project_id", *names).agg(value.cast("double").alias("value")))
 

@@ -12,7 +12,7 @@ from eventlens.functions import json as J
 from eventlens.model import DAY_MS, KEY, NOW_MS
 from eventlens.operators import reports as R
 from eventlens.operators.events import find_events, in_range, relative_bounds, utc_date
-from eventlens.operators.requests import ReportRequest, report
+from eventlens.operators.requests import EVENT_MEASURES, ReportRequest, report
 from eventlens.plans.common import (CANONICAL_EVENTS_SQL, events, known_profiles, profile_strings, sql_num,
                                     sql_str, with_events)
 from eventlens.sources import tables
@@ -250,6 +250,49 @@ SELECT 'campaigns', project_id, {sql_str('props', 'campaign')}, NULL, CAST(count
 FROM a WHERE event_ms BETWEEN {NOW_MS - 60 * DAY_MS} AND {NOW_MS} GROUP BY ALL""")
 
 
+#: Single events: the latest error, the first large sale not paid on delivery, and the latest of all.
+EVENT_REQUESTS = {
+    "latest_error": ReportRequest("last_event", None, "last_30_days", ("error",), group_by=("error_code", "page")),
+    "first_sale": ReportRequest("first_event", None, (1775001600000, 1777593599999), ("purchase",), R.Group("AND", (
+        R.Condition("amount", "greater_than", 100), R.Condition("payment_method", "is_not", "cod"))), ("item",)),
+    "latest": ReportRequest("last_event", None, "last_90_days"),
+}
+
+
+def first_last_event_requests(spark: SparkSession, base: str, requests: dict[str, ReportRequest] | None = None,
+                              now_ms: int = NOW_MS) -> DataFrame:
+    """Answer named requests for the first or last event of each group with the whole event."""
+    requests = EVENT_REQUESTS if requests is None else requests
+    if not requests or any(r.measure not in EVENT_MEASURES for r in requests.values()):
+        raise ValueError("every request needs the measure first_event or last_event")
+    ev = events(spark, base)
+    answers = [report(ev, r, now_ms).withColumn("request", F.lit(name)) for name, r in requests.items()]
+    out = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), answers)
+    groups = [f"group_{i}" for i in range(1, 1 + max(2, *(len(r.group_by) for r in requests.values())))]
+    return out.select("request", "project_id", *[
+        F.col(g) if g in out.columns else F.lit(None).cast("string").alias(g) for g in groups],
+        "event_id", "event_name", "cts", "sts", "profile_id", "props", "ctx")
+
+
+_EVENT_REQUEST_SQL = """
+SELECT request, project_id, group_1, group_2, unnest(event) FROM (
+  SELECT '{name}' AS request, project_id, {one} AS group_1, {two} AS group_2, {pick}(struct_pack(
+    event_id := event_id, event_name := event_name, cts := cts, sts := sts, profile_id := profile_id, props := props,
+    ctx := ctx), (event_ms, event_id)) AS event FROM ev WHERE {where} GROUP BY ALL)"""
+_attribute = lambda name: f"CASE WHEN json_exists(props, '$.{name}') THEN {sql_str('props', name)} ELSE {sql_str('ctx', name)} END"
+FIRST_LAST_EVENT_REQUESTS_SQL = with_events("\nUNION ALL\n".join([
+    _EVENT_REQUEST_SQL.format(
+        name="latest_error", one=_attribute("error_code"), two=_attribute("page"), pick="arg_max",
+        where=f"event_name = 'error' AND event_ms BETWEEN {NOW_MS - 30 * DAY_MS} AND {NOW_MS}"),
+    _EVENT_REQUEST_SQL.format(
+        name="first_sale", one=_attribute("item"), two="NULL", pick="arg_min",
+        where=f"event_name = 'purchase' AND event_ms BETWEEN 1775001600000 AND 1777593599999 AND "
+              f"{sql_num('props', 'amount')} > 100 AND {_attribute('payment_method')} <> 'cod'"),
+    _EVENT_REQUEST_SQL.format(
+        name="latest", one="NULL", two="NULL", pick="arg_max",
+        where=f"event_ms BETWEEN {NOW_MS - 90 * DAY_MS} AND {NOW_MS}")]))
+
+
 def report_hourly_active_profiles(spark: SparkSession, base: str, now_ms: int = NOW_MS,
                                   timeframe: str = "last_90_days") -> DataFrame:
     """Exact distinct profiles per tenant and UTC hour; 0 where all events are anonymous."""

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions import json as J
 from eventlens.model import DAY_MS, KEY, NOW_MS
 from eventlens.operators import reports as R
+from eventlens.operators import segments as SG
 from eventlens.operators import sequence as S
-from eventlens.operators.events import canonical_events, in_range, utc_date
+from eventlens.operators.events import canonical_events, in_range, relative_bounds, utc_date
 from eventlens.operators.requests import trend
 from eventlens.sources import tables
-from eventlens.plans.common import CANONICAL_EVENTS_SQL, events, profile_strings, sql_num, sql_str, with_events
+from eventlens.plans.common import CANONICAL_EVENTS_SQL, events, known_profiles, profile_strings, sql_num, sql_str, with_events
 
 
 def trend_people_actions_by_segment(spark: SparkSession, base: str, now_ms: int = NOW_MS,
@@ -53,6 +56,41 @@ LEFT JOIN plans p ON w.project_id = p.project_id AND w.profile_id = p.profile_id
 GROUP BY ALL""")
 
 
+def trend_by_saved_segment(spark: SparkSession, base: str, now_ms: int = NOW_MS, timeframe: str = "last_30_days",
+                           interval: str = "day", dimension: str = "ctx.os",
+                           measured: str = "props.duration_ms") -> DataFrame:
+    """People, actions and the mean of a property per interval for the members of every saved segment.
+
+    ``dimension`` splits each series by a text and ``measured`` is averaged
+    where it is a number; both are keys of ``props`` or ``ctx``. Members are
+    those of today; a segment's own timeframe decides on membership alone.
+    """
+    read = lambda path, reader: reader(J.parse(path.split(".", 1)[0]), path.split(".", 1)[1])
+    ev = events(spark, base)
+    segs = SG.load_segments(tables.segment_defs(spark, base), now_ms)
+    members = SG.members(ev, known_profiles(spark, base), segs, now_ms)
+    rows = ev.where(in_range(F.col("event_ms"), *relative_bounds(timeframe, now_ms))).select(
+        *KEY, R.date_bucket(F.col("event_ms"), interval).alias(interval),
+        read(dimension, J.string).alias(dimension.split(".", 1)[1]), read(measured, J.number).alias("_x"))
+    return (rows.join(members, list(KEY)).groupBy("segment_id", interval, dimension.split(".", 1)[1])
+            .agg(F.count_distinct(*KEY).alias("people"), F.count(F.lit(1)).alias("actions"), F.avg("_x").alias("duration")))
+
+
+def rolling_active_profiles(spark: SparkSession, base: str, first_day: dt.date = dt.date(2026, 3, 1),
+                            days: int = 92) -> DataFrame:
+    """Profiles active on each day, in the 7 days and in the 30 days that end with it, per tenant."""
+    return R.rolling_active(events(spark, base, "profile_id"), {"daily": 1, "weekly": 7, "monthly": 30}, first_day, days)
+
+
+ROLLING_ACTIVE_PROFILES_SQL = with_events("""
+, a AS (SELECT DISTINCT project_id, profile_id, CAST(epoch_ms(event_ms) AS DATE) AS day FROM ev WHERE profile_id IS NOT NULL),
+d AS (SELECT project_id, CAST(unnest(generate_series(DATE '2026-03-01', DATE '2026-05-31', INTERVAL 1 DAY)) AS DATE) AS day
+      FROM (SELECT DISTINCT project_id FROM a))
+SELECT d.project_id, d.day, count(DISTINCT a.profile_id) FILTER (WHERE a.day = d.day) AS daily,
+       count(DISTINCT a.profile_id) FILTER (WHERE a.day > d.day - 7) AS weekly, count(DISTINCT a.profile_id) AS monthly
+FROM d LEFT JOIN a ON a.project_id = d.project_id AND a.day BETWEEN d.day - 29 AND d.day GROUP BY ALL""")
+
+
 def trend_daily(spark: SparkSession, base: str, now_ms: int = NOW_MS, days: int = 30,
                 event_name: str = "purchase") -> DataFrame:
     """Daily purchases and revenue per tenant over the last ``days`` days."""

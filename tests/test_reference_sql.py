@@ -48,6 +48,8 @@ CASES = {
     "segment_by_aggregate": (segments.segment_by_aggregate, segments.SEGMENT_BY_AGGREGATE_SQL),
     "segment_events": (segments.segment_events, segments.SEGMENT_EVENTS_SQL),
     "run_report_requests": (reports.run_report_requests, reports.RUN_REPORT_REQUESTS_SQL),
+    "first_last_event_requests": (reports.first_last_event_requests, reports.FIRST_LAST_EVENT_REQUESTS_SQL),
+    "rolling_active_profiles": (trends.rolling_active_profiles, trends.ROLLING_ACTIVE_PROFILES_SQL),
     "report_hourly_active_profiles": (reports.report_hourly_active_profiles,
                                       reports.REPORT_HOURLY_ACTIVE_PROFILES_SQL),
     "audience_members": (segments.audience_members, segments.AUDIENCE_MEMBERS_SQL),
