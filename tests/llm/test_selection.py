@@ -150,6 +150,16 @@ def test_best_matches_equal_brute_force(documents, no_documents, texts):
     assert search.best_matches(no_documents, documents).count() == 0
 
 
+def test_queries_are_not_copied_for_every_shard(spark, documents, monkeypatch):
+    asked = documents.where("doc_id in (0, 7, 77)").dropDuplicates(["doc_id"])
+    whole = search.best_matches(documents, asked, 5)
+    monkeypatch.setattr(search, "BLOCK_TERMS", 20)
+    cut = search.best_matches(documents, asked, 5)
+    assert sorted(cut.collect()) == sorted(whole.collect())
+    plan = cut._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "hashpartitioning(shard" not in plan
+
+
 def test_a_group_of_copies_gives_its_lowest_ids(spark):
     copies = spark.createDataFrame([(i, "red green blue" if i % 2 else f"other {i}") for i in range(300)], "doc_id long, text string")
     found = search.best_matches(copies.repartition(3), copies.where("doc_id in (51, 151)"), 4).collect()
