@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from eventlens.operators import history as H
+from eventlens.operators import profiles as P
 from eventlens.operators import sequence as S
 
 KEY = ["project_id", "profile_id"]
@@ -40,3 +41,19 @@ def test_trailing_count_includes_both_ends_and_ties(spark):
     out = {r.event_id: r.trailing for r in H.trailing_count(ev, F.col("amount") == 1, 100_000).collect()}
     assert out == {f"e{i:04}": sum(j % 2 and t - 100_000 <= u <= t for j, u in enumerate(times))
                    for i, t in enumerate(times)}
+
+
+def test_neighbours_within_and_across_chunks(spark):
+    times = {"a": [0, 1, 2, 59_999, 60_000, 200_000, 200_001, 200_002, 200_003, 500_000], "b": [7]}
+    rows = spark.createDataFrame([(k, t) for k, ts in times.items() for t in ts] + [(None, 1), ("a", None)], "k string, t long")
+    for backward, step in ((True, -1), (False, 1)):
+        got = {(r.k, r.t): r.m_t for r in S.neighbour(rows.repartition(3), ["k"], "t", S.chunk_fn(), ["t"], backward).collect()}
+        assert got == {(k, t): dict(enumerate(ts)).get(i + step) for k, ts in times.items() for i, t in enumerate(ts)}
+
+
+def test_property_history_joins_nothing(spark):
+    snapshot = spark.createDataFrame([("p", "a", 1, 5, '{"x": 1}')], "project_id string, profile_id string, created_at long, updated_at long, props string")
+    updates = spark.createDataFrame([("p", "a", 70_000, '{"x": 2}')], "project_id string, profile_id string, updated_at long, props string")
+    history = P.property_history(snapshot, updates)
+    assert sorted(r.value for r in history.collect()) == ["1", "2"]
+    assert "Join" not in history._jdf.queryExecution().executedPlan().toString()
