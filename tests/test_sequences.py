@@ -57,3 +57,13 @@ def test_property_history_joins_nothing(spark):
     history = P.property_history(snapshot, updates)
     assert sorted(r.value for r in history.collect()) == ["1", "2"]
     assert "Join" not in history._jdf.queryExecution().executedPlan().toString()
+
+
+def test_enriching_sends_no_profiles_through_the_driver(spark):
+    snapshot = spark.createDataFrame([("p", "a", 1, 5, '{"x": 1}')], "project_id string, profile_id string, created_at long, updated_at long, props string")
+    updates = spark.createDataFrame([("p", "a", 70_000, '{"x": 2}')], "project_id string, profile_id string, updated_at long, props string")
+    events = spark.createDataFrame([("p", "a", 1, 9), ("p", "a", 2, 70_000), ("p", "b", 3, 9), ("p", None, 4, 9), (None, None, 5, None)],
+                                   "project_id string, profile_id string, event_id long, sts long")
+    enriched = P.enrich_with_profile(events, snapshot, updates)
+    assert {r.event_id: r.profile_props for r in enriched.collect()} == {1: '{"x":1}', 2: '{"x":2}', 3: "{}", 4: None, 5: None}
+    assert "Broadcast" not in enriched._jdf.queryExecution().executedPlan().toString()
