@@ -183,3 +183,14 @@ def test_trigger_log_ids_are_unique_and_stable(spark):
     again = {r.log_id: tuple(r)[1:] for r in triggers.trigger_log(spark, base).collect()}
     assert first == again
     assert len(first) == triggers.evaluate_trigger_rules(spark, base).count()
+
+
+def test_constraints_parse_each_event_once(spark):
+    pairs = spark.createDataFrame([("p", "e", '{"a": 2, "b": 1}', "{}", "r"), ("p", "f", '{"a": 3, "b": 1}', "{}", "r"),
+                                   ("p", "g", None, None, "other")],
+                                  "project_id string, event_id string, props string, ctx string, rule_id string").repartition(1)
+    tree = {"logic": "AND", "nodes": [{"path": f"event.props.{name}", "operator": "is", "value": value}
+                                      for name, value in (("a", "2"), ("b", "1"))]}
+    kept = TR.constraint_filter(pairs, [TR.Rule("r", "p", "every_time", tree, None, ())], None)
+    assert kept.columns == pairs.columns and {r.event_id for r in kept.collect()} == {"e", "g"}
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("parseJson") <= 2
