@@ -52,3 +52,16 @@ def test_copies_keep_their_text(spark):
     found = extract(spark, {i: ("http://a.example/", html) for i in range(4)})
     assert set(found.values()) == {"The very same words stand here. And some more of them follow."}
     assert extract(spark, {}) == {}
+
+
+def test_repeats_in_most_articles_of_a_host_are_removed(spark):
+    notice, quote = "We store small files on your device.", "The river rose by two metres overnight."
+    said = lambda i: f"Story {i} tells of number {i} alone, and it has much to say."
+    story = lambda i: f"<article><h1>{said(i)}</h1>{f'<p>{quote}</p>' if i < 3 else ''}<p>{notice}</p></article>"
+    pages = {i: ("http://news.example/", story(i)) for i in range(6)}
+    pages |= {i: ("http://small.example/", story(i)) for i in (10, 11)}
+    # Versions of one article share most of their text and keep it.
+    pages |= {i: ("http://versions.example/", f"<article><p>{said(0)}</p><p>{quote}</p><p>Version {i}</p></article>") for i in range(20, 26)}
+    found = extract(spark, pages)
+    assert [found[i] for i in range(6)] == [f"{said(i)} {quote}" if i < 3 else said(i) for i in range(6)]
+    assert found[10] == f"{said(10)} {notice}" and found[25] == f"{said(0)} {quote} Version 25"
