@@ -38,10 +38,17 @@ def _start(df: DataFrame, out: str, checkpoint: str, available_now: bool, mode:
 
 
 def start_profile_state(events: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keyed profile state over an event stream; every event is emitted with its profile."""
+    """Keyed profile state over an event stream; every event is emitted with its profile.
+
+    Spark's own deduplication finds the first delivery of each event. It goes by
+    event, so the ids of a busy profile are spread over all tasks.
+    """
     use_rocksdb_state(events.sparkSession)
     known = events.where(F.col("profile_id").isNotNull()).select(*KEY, "event_id", "sts")
-    out_df = known.groupBy(*KEY).transformWithStateInPandas(
+    firsts = known.where(F.col("event_id").isNotNull()).select(*KEY, "event_id").dropDuplicates()
+    rows = known.withColumn("first", F.lit(False)).unionByName(
+        firsts.select(*KEY, F.lit(None).cast("string").alias("event_id"), F.lit(None).cast("long").alias("sts"), F.lit(True).alias("first")))
+    out_df = rows.groupBy(*KEY).transformWithState(
         ProfileStateProcessor(), PROFILE_STATE_OUTPUT, "Append", "None")
     return _start(out_df, out, checkpoint, available_now)
 

@@ -1,11 +1,12 @@
 """Keyed state over the event stream, one state per (project_id, profile_id).
 
-Both processors run under ``transformWithStateInPandas`` with RocksDB state:
-rows of a key arrive as Arrow-backed pandas frames, state is read once per
-key and micro-batch, and anonymous events never reach them (they have no
-profile). Results are order-independent where the definition allows
-(profile state), and equal the batch history when batches arrive in server
-time order (history).
+All processors keep their state in RocksDB. The one for profile
+state takes plain rows (``transformWithState``): most profiles have few events
+in a micro-batch, and a pandas frame for each would cost more than the work on
+it. They read and write their state once per key and micro-batch, and anonymous
+events never reach them (they have no profile). Results are order-independent
+where the definition allows (profile state), and equal the batch history when
+batches arrive in server time order (history).
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import json
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark.sql import Row
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from eventlens.model import HISTORY_MAX_EVENTS
@@ -21,37 +23,36 @@ from eventlens.model import HISTORY_MAX_EVENTS
 PROFILE_STATE_OUTPUT = ("project_id string, profile_id string, event_id string, sts long, "
                         "created_at long, updated_at long, events long")
 HISTORY_OUTPUT = "project_id string, profile_id string, event_id string, sts long, pos int, version long"
+PROFILE_STATE_ROW = Row(*[c.split()[0] for c in PROFILE_STATE_OUTPUT.split(", ")])
 
 
 class ProfileStateProcessor(StatefulProcessor):
     """Create a profile on first sight and update it on every event.
 
-    State: first and last server time, and the set of event ids seen (so
-    repeated deliveries count once). Each input event is emitted with the
-    profile state after its micro-batch.
+    State: first and last server time, and the number of distinct events. Rows
+    with ``first`` each count an event that never came before; the others are
+    the events as they arrived, repeats included, and are emitted with the
+    profile state after their micro-batch.
     """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.profile = handle.getValueState("profile", "created_at long, updated_at long, events long")
-        self.seen = handle.getMapState("seen", "event_id string", "sts long")
 
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True)
-        if self.profile.exists():
-            created, updated, count = self.profile.get()
-        else:
-            created, updated, count = None, None, 0
-        lo, hi = int(batch["sts"].min()), int(batch["sts"].max())
-        created = lo if created is None else min(created, lo)
-        updated = hi if updated is None else max(updated, hi)
-        for eid, sts in batch.groupby("event_id")["sts"].min().items():
-            if not self.seen.containsKey((eid,)):
-                self.seen.updateValue((eid,), (int(sts),))
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        created, updated, count = self.profile.get() or (None, None, 0)
+        arrived = []
+        for event_id, sts, first in (row[-3:] for row in rows):
+            if first:
                 count += 1
+            else:
+                arrived.append((event_id, sts))
+        if arrived:
+            first_sts, last_sts = min(sts for _, sts in arrived), max(sts for _, sts in arrived)
+            created = first_sts if created is None else min(created, first_sts)
+            updated = last_sts if updated is None else max(updated, last_sts)
         self.profile.update((created, updated, count))
-        yield pd.DataFrame({
-            "project_id": key[0], "profile_id": key[1], "event_id": batch["event_id"],
-            "sts": batch["sts"].astype("int64"), "created_at": created, "updated_at": updated, "events": count})
+        for event_id, sts in arrived:
+            yield PROFILE_STATE_ROW(key[0], key[1], event_id, sts, created, updated, count)
 
     def close(self) -> None:
         pass
