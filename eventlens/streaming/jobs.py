@@ -64,8 +64,8 @@ def start_event_history(events: DataFrame, out: str, checkpoint: str, available_
                         max_events: int = 1000) -> StreamingQuery:
     """Capped per-profile history kept as streaming state."""
     use_rocksdb_state(events.sparkSession)
-    known = events.where(F.col("profile_id").isNotNull()).select(*KEY, "event_id", "sts")
-    out_df = known.groupBy(*KEY).transformWithStateInPandas(
+    known = events.where(F.col("profile_id").isNotNull() & F.col("event_id").isNotNull()).select(*KEY, "event_id", "sts")
+    out_df = known.groupBy(*KEY).transformWithState(
         HistoryProcessor(max_events), HISTORY_OUTPUT, "Append", "None")
     return _start(out_df, out, checkpoint, available_now)
 

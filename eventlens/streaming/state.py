@@ -1,7 +1,7 @@
 """Keyed state over the event stream, one state per (project_id, profile_id).
 
-All processors keep their state in RocksDB. The one for profile
-state takes plain rows (``transformWithState``): most profiles have few events
+All processors keep their state in RocksDB. Those for profile state and
+history take plain rows (``transformWithState``): most profiles have few events
 in a micro-batch, and a pandas frame for each would cost more than the work on
 it. They read and write their state once per key and micro-batch, and anonymous
 events never reach them (they have no profile). Results are order-independent
@@ -11,6 +11,7 @@ batches arrive in server time order (history).
 
 from __future__ import annotations
 
+import heapq
 import json
 from collections.abc import Iterator
 
@@ -23,7 +24,7 @@ from eventlens.model import HISTORY_MAX_EVENTS
 PROFILE_STATE_OUTPUT = ("project_id string, profile_id string, event_id string, sts long, "
                         "created_at long, updated_at long, events long")
 HISTORY_OUTPUT = "project_id string, profile_id string, event_id string, sts long, pos int, version long"
-PROFILE_STATE_ROW = Row(*[c.split()[0] for c in PROFILE_STATE_OUTPUT.split(", ")])
+PROFILE_STATE_ROW, HISTORY_ROW = (Row(*[c.split()[0] for c in names.split(", ")]) for names in (PROFILE_STATE_OUTPUT, HISTORY_OUTPUT))
 
 
 class ProfileStateProcessor(StatefulProcessor):
@@ -61,7 +62,9 @@ class ProfileStateProcessor(StatefulProcessor):
 class HistoryProcessor(StatefulProcessor):
     """Keep each profile's last ``max_events`` distinct events in arrival order.
 
-    State: the retained (event_id, sts) list, capped, plus a version counter.
+    State: the retained (event_id, sts) list, capped and kept as one JSON text,
+    which is much faster to read and write than a row for each event, plus a
+    version counter.
     After each micro-batch the key's retained history is emitted with
     ``pos`` (1 = newest) and the version, so the latest version is the
     current state.
@@ -71,26 +74,19 @@ class HistoryProcessor(StatefulProcessor):
         self.max_events = max_events
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.history = handle.getListState("history", "event_id string, sts long")
-        self.version = handle.getValueState("version", "v long")
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True)
-        kept = {eid: sts for eid, sts in self.history.get()}
-        for eid, sts in batch.groupby("event_id")["sts"].min().items():
-            if eid in kept:
-                kept[eid] = min(kept[eid], int(sts))
-            else:
-                kept[eid] = int(sts)
-        ordered = sorted(kept.items(), key=lambda x: (x[1], x[0]))[-self.max_events:]
-        self.history.clear()
-        self.history.put([(e, s) for e, s in ordered])
-        version = (self.version.get()[0] if self.version.exists() else 0) + 1
-        self.version.update((version,))
-        n = len(ordered)
-        yield pd.DataFrame({
-            "project_id": key[0], "profile_id": key[1], "event_id": [e for e, _ in ordered],
-            "sts": [s for _, s in ordered], "pos": [n - i for i in range(n)], "version": version})
+        self.retained = handle.getValueState("retained", "version long, events string")
+
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        version, events = self.retained.get() or (0, "[]")
+        version += 1
+        kept = {event_id: sts for sts, event_id in json.loads(events)}
+        for event_id, sts in (row[-2:] for row in rows):
+            if event_id not in kept or sts < kept[event_id]:
+                kept[event_id] = sts
+        newest = heapq.nlargest(self.max_events, ((sts, event_id) for event_id, sts in kept.items()))
+        self.retained.update((version, json.dumps(newest)))
+        for pos, (sts, event_id) in enumerate(newest, 1):
+            yield HISTORY_ROW(key[0], key[1], event_id, sts, pos, version)
 
     def close(self) -> None:
         pass

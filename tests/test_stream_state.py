@@ -7,7 +7,7 @@ from pyspark.sql import Row
 from eventlens.model import EVENT_SCHEMA
 from eventlens.streaming import jobs
 from eventlens.streaming.sources import event_files
-from eventlens.streaming.state import ProfileStateProcessor
+from eventlens.streaming.state import HistoryProcessor, ProfileStateProcessor
 
 
 def test_repeats_and_restart(spark, tmp_path):
@@ -19,10 +19,13 @@ def test_repeats_and_restart(spark, tmp_path):
         spark.createDataFrame(rows, EVENT_SCHEMA).coalesce(1).write.parquet(path(f"in/{i}"))
         files = event_files(spark, path("in/*/*.parquet"))
         jobs.start_profile_state(files, path("state"), path("state-ckpt")).awaitTermination()
+        jobs.start_event_history(files, path("history"), path("history-ckpt"), max_events=2).awaitTermination()
     assert {tuple(r) for r in jobs.profile_state(spark, path("state")).collect()} == {("t", "u", 2, 20, 3), ("t", "v", 3, 4, 1)}
     emitted = sorted(tuple(r)[1:] for r in spark.read.parquet(path("state")).collect())
     assert emitted == [("u", "a", 5, 5, 9, 2), ("u", "a", 9, 5, 9, 2), ("u", "b", 6, 5, 9, 2), ("u", "b", 20, 2, 20, 3),
                        ("u", "c", 2, 2, 20, 3), ("v", "a", 3, 3, 3, 1), ("v", "a", 4, 3, 4, 1)]
+    assert {tuple(r)[1:] for r in jobs.event_history(spark, path("history")).collect()} == {
+        ("u", "b", 6, 1), ("u", "a", 5, 2), ("v", "a", 3, 1)}
 
 
 class CountedState:
@@ -54,3 +57,7 @@ def calls(processor, rows) -> int:
 
 def test_profile_state_is_read_and_written_once():
     assert calls(ProfileStateProcessor(), [Row(f"e{i}", i, False) for i in range(500)]) == 2
+
+
+def test_history_is_read_and_written_once():
+    assert calls(HistoryProcessor(), [Row(f"e{i}", i) for i in range(500)]) == 2
