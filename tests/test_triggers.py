@@ -194,3 +194,16 @@ def test_constraints_parse_each_event_once(spark):
     kept = TR.constraint_filter(pairs, [TR.Rule("r", "p", "every_time", tree, None, ())], None)
     assert kept.columns == pairs.columns and {r.event_id for r in kept.collect()} == {"e", "g"}
     assert kept._jdf.queryExecution().optimizedPlan().toString().count("parseJson") <= 2
+
+
+def test_events_of_a_busy_profile_are_spread_over_tasks(spark):
+    events = spark.range(2000).selectExpr("'t' AS project_id", "if(id % 10 = 0, 'other', 'busy') AS profile_id", "cast(id AS string) AS event_id")
+    asked = spark.createDataFrame([("t", "busy"), ("t", "busy")], "project_id string, profile_id string")
+    found = TR.events_of(events, asked.hint("merge"))
+    assert found.columns == events.columns and found.count() == 1800
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # it would put these few rows into one task
+    try:
+        tasks = TR.events_of(events.hint("merge"), asked).rdd.glom().map(len).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sum(tasks) == 1800 and max(tasks) < 900
