@@ -69,11 +69,16 @@ def placed_requests(requests: DataFrame, profiles: DataFrame) -> DataFrame:
         F.coalesce("ctx", F.lit("{}")).alias("ctx"))
     rows = rows.withColumn("props", F.when(update, json_texts("_update")).otherwise(F.col("_props"))).drop("_update", "_props")
     names = [c.split()[0] for c in _REQUEST.split(", ")]
-    seen = (rows.select(*names, F.pmod(F.xxhash64(F.coalesce("event_id", F.col("request_id").cast("string"))), F.lit(SPREAD)).alias("part"))
+    # Spark remembers the ids; each one that is new comes along as a row of its own. Other rows count as one without
+    # an id: a filter would decode every request several times over.
+    ids = rows.select("project_id", F.when(F.col("outcome") == "event", F.col("event_id")).alias("event_id")).dropDuplicates().select(
+        "*", F.lit("new_id").alias("outcome"), F.lit(0).cast("long").alias("request_id"), F.lit(0).cast("long").alias("sts"))
+    marked = rows.select(*names).unionByName(ids, allowMissingColumns=True)
+    seen = (marked.withColumn("part", F.pmod(F.xxhash64(F.coalesce("event_id", F.col("request_id").cast("string"))), F.lit(SPREAD)))
             .groupBy("project_id", "part").transformWithStateInPandas(RetryProcessor(), _SEEN, "Append", "None"))
     part = F.when(F.coalesce("profile_id", F.lit("")) == "", F.pmod("request_id", F.lit(SPREAD))).otherwise(F.lit(0)).cast("long")
     known = profiles.dropDuplicates(list(KEY)).select(*KEY, F.lit(0).cast("long").alias("part"), json_texts("props").alias("props"), "updated_at")
-    return seen.withColumn("part", part).groupBy(*KEY, "part").transformWithStateInPandas(
+    return seen.withColumn("part", part).groupBy(*KEY, "part").transformWithState(
         ProfileProcessor(), _PLACED, "Append", "None", initialState=known.groupBy(*KEY, "part"))
 
 

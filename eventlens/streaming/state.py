@@ -1,9 +1,8 @@
 """Keyed state over the event stream, one state per (project_id, profile_id).
 
-All processors keep their state in RocksDB. Those for profile state and
-history take plain rows (``transformWithState``): most profiles have few events
-in a micro-batch, and a pandas frame for each would cost more than the work on
-it. They read and write their state once per key and micro-batch, and anonymous
+All processors keep their state in RocksDB. Those with a state per profile
+take plain rows (``transformWithState``): most profiles have few events in a
+micro-batch, and a pandas frame for each would cost more than the work on it. They read and write their state once per key and micro-batch, and anonymous
 events never reach them (they have no profile). Results are order-independent
 where the definition allows (profile state), and equal the batch history when
 batches arrive in server time order (history).
@@ -92,25 +91,24 @@ class HistoryProcessor(StatefulProcessor):
         pass
 
 
-def in_order(rows: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    return pd.concat(list(rows), ignore_index=True).sort_values(["sts", "request_id"], ignore_index=True)
-
-
 class RetryProcessor(StatefulProcessor):
-    """Mark events whose id came before. State: the ids seen so far."""
+    """Mark events whose id came before.
+
+    Rows with the outcome ``new_id`` each name an id that came in no earlier
+    micro-batch; its first event by (sts, request_id) is no retry. Which ids are
+    new is found by Spark's own deduplication, so there is no state here.
+    """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.seen = handle.getMapState("seen", "event_id string", "request_id long")
+        pass
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        batch = in_order(rows)
-        retry = []
-        for outcome, event_id, request_id in zip(batch["outcome"], batch["event_id"], batch["request_id"]):
-            known = outcome == "event" and self.seen.containsKey((event_id,))
-            if outcome == "event" and not known:
-                self.seen.updateValue((event_id,), (int(request_id),))
-            retry.append(known)
-        yield batch.assign(retry=retry)
+        batch = pd.concat(list(rows), ignore_index=True).sort_values(["sts", "request_id"], ignore_index=True)
+        new = batch.loc[batch["outcome"] == "new_id", "event_id"]
+        batch = batch[batch["outcome"] != "new_id"]
+        events = batch.loc[batch["outcome"] == "event", "event_id"]
+        firsts = events[events.isin(new) & ~events.duplicated()].index
+        yield batch.assign(retry=(batch["outcome"] == "event") & ~batch.index.isin(firsts))
 
     def close(self) -> None:
         pass
@@ -120,55 +118,50 @@ class ProfileProcessor(StatefulProcessor):
     """Give each event its profile as it stood, and hand on the events before it.
 
     State: for every property the latest write (time, whether an update made
-    it, JSON text), and the last ``max_events`` events. Events that were there
-    before the micro-batch come out with the outcome ``past``.
+    it, JSON text), and the last ``max_events`` events, each kept as one JSON
+    text. Events that were there before the micro-batch come out with the
+    outcome ``past``.
     """
 
     def __init__(self, max_events: int = HISTORY_MAX_EVENTS):
         self.max_events = max_events
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.writes = handle.getValueState("writes", "props string")
-        self.past = handle.getListState("past", "request_id long, sts long, event_name string, cts string, props string")
+        self.profile = handle.getValueState("profile", "writes string, past string")
 
     def _write(self, held: dict, bag: str | None, time: int, source: int) -> None:
         for name, text in json.loads(bag or "{}").items():
             if name not in held or [time, source, text] > held[name]:
                 held[name] = [time, source, text]
 
-    def handleInitialState(self, key, rows: pd.DataFrame, timerValues) -> None:
+    def handleInitialState(self, key, row: Row, timerValues) -> None:
         held: dict = {}
-        for bag, time in zip(rows["props"], rows["updated_at"]):
-            self._write(held, bag, int(time), 0)
-        self.writes.update((json.dumps(held),))
+        self._write(held, row.props, row.updated_at, 0)
+        self.profile.update((json.dumps(held), "[]"))
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        batch = in_order(rows)
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
         if key[1] is None or key[1] == "":  # nobody's rows need no state
-            yield batch.assign(profile_props=None)
+            for row in rows:
+                yield Row(**row.asDict(), profile_props=None)
             return
-        held = json.loads(self.writes.get()[0]) if self.writes.exists() else {}
-        text, profiles, new = None, [], []
-        for row in batch.itertuples(index=False):
+        writes, events = self.profile.get() or ("{}", "[]")
+        held, past = json.loads(writes), json.loads(events)
+        text, new = None, []
+        for row in sorted(rows, key=lambda r: (r.sts, r.request_id)):
             if row.outcome == "profile_update":
-                self._write(held, row.props, int(row.sts), 1)
+                self._write(held, row.props, row.sts, 1)
                 text = None
             elif row.outcome == "event" and not row.retry:
-                new.append((int(row.request_id), int(row.sts), row.event_name, row.cts, row.props))
+                new.append([row.request_id, row.sts, row.event_name, row.cts, row.props])
             if text is None:
                 text = "{" + ",".join(f"{json.dumps(k)}:{held[k][2]}" for k in sorted(held)) + "}"
-            profiles.append(text)
-        self.writes.update((json.dumps(held),))
-        yield batch.assign(profile_props=profiles)
+            yield Row(**row.asDict(), profile_props=text)
         if new:
-            past = [tuple(r) for r in self.past.get()]
-            if past:
-                ids, times, names, client, props = zip(*past)
-                yield pd.DataFrame({
-                    "request_id": ids, "sts": times, "outcome": "past", "errors": None, "project_id": key[0], "event_name": names,
-                    "event_id": None, "profile_id": key[1], "cts": client, "props": props, "ctx": None, "retry": False,
-                    "profile_props": None})
-            self.past.put(sorted(past + new, key=lambda r: (r[1], r[0]))[-self.max_events:])
+            for request_id, sts, name, cts, props in past:
+                yield Row(request_id=request_id, sts=sts, outcome="past", project_id=key[0], event_name=name,
+                          profile_id=key[1], cts=cts, props=props, retry=False)
+            past = sorted(past + new, key=lambda e: (e[1], e[0]))[-self.max_events:]
+        self.profile.update((json.dumps(held), json.dumps(past)))
 
     def close(self) -> None:
         pass

@@ -7,7 +7,7 @@ from pyspark.sql import Row
 from eventlens.model import EVENT_SCHEMA
 from eventlens.streaming import jobs
 from eventlens.streaming.sources import event_files
-from eventlens.streaming.state import HistoryProcessor, ProfileStateProcessor
+from eventlens.streaming.state import HistoryProcessor, ProfileProcessor, ProfileStateProcessor
 
 
 def test_repeats_and_restart(spark, tmp_path):
@@ -61,3 +61,9 @@ def test_profile_state_is_read_and_written_once():
 
 def test_history_is_read_and_written_once():
     assert calls(HistoryProcessor(), [Row(f"e{i}", i) for i in range(500)]) == 2
+
+
+def test_live_profile_is_read_and_written_once():
+    # Made-up events of one profile.
+    event = lambda i: Row(request_id=i, sts=i, outcome="event", event_name="view", cts=None, props="{}", retry=False)
+    assert calls(ProfileProcessor(), [event(i) for i in range(500)]) == 2
