@@ -167,6 +167,10 @@ def members(events: DataFrame, profiles: DataFrame, segments: list[Segment], now
             .select("segment_id", *KEY))
 
 
+#: Stands for a rule's number where a row tells from which day on a profile is a candidate.
+_SEEN = -1
+
+
 def _contributions(segments: list[Segment], first_ms: int, days: int) -> Column:
     """For each event rule that an event passes: the rule's number and value, and the days that the event counts for.
 
@@ -201,6 +205,10 @@ def _contributions(segments: list[Segment], first_ms: int, days: int) -> Column:
             F.lit(number).alias("rule"), F.greatest(at(since, F.ceil), F.lit(0)).alias("a"), last.alias("b"),
             (J.number(F.col("_pv"), prop) if prop and not unique else none).cast("double").alias("x"),
             (J.string(F.col("_pv"), prop) if prop and unique else none).cast("string").alias("u"))))
+    # The event's own day, so that the least of them tells when its profile was first seen.
+    found.append(F.struct(
+        F.lit(_SEEN).alias("rule"), F.lit(0).alias("a"), F.lit(days - 1).alias("b"),
+        F.greatest(at(F.col("sts"), F.ceil), F.lit(0)).cast("double").alias("x"), none.cast("string").alias("u")))
     return F.filter(F.array_compact(F.array(*found)), lambda c: c["a"] <= c["b"])
 
 
@@ -209,49 +217,60 @@ def membership_history(events: DataFrame, profiles: DataFrame, segments: list[Se
     """(segment_id, day, project_id, profile_id): the segments' members at the end of each of ``days`` days.
 
     One pass over the events serves all days. Events are first added up per
-    profile, rule and range of days that they count for; only those sums are
-    then copied to the days and merged. Profiles and rules are those of today;
-    a profile that isn't stored is a candidate from its first event on.
+    profile, rule and range of days that they count for. Those few sums are
+    brought together by profile and only then copied to the days, so no row per
+    day is ever shuffled. Profiles and rules are those of today; a profile that
+    isn't stored is a candidate from its first event on.
     """
+    spark = events.sparkSession
     first_ms = int(dt.datetime.combine(first_day, dt.time(), dt.timezone.utc).timestamp() * 1000)
-    broken = broken_rules(events.sparkSession, segments)
+    broken = broken_rules(spark, segments)
     for segment_id, error in broken.items():
         log.warning("segment %s cannot be evaluated: %s", segment_id, error)
     segments = [s for s in segments if s.segment_id not in broken and s.rules]
-    known = events.where(F.col("profile_id").isNotNull()).withColumn("_pv", J.parse("props"))
-    day = F.greatest(F.ceil((F.col("sts") - first_ms) / DAY_MS) - 1, F.lit(0)).cast("int")
-    seen = known.select(*KEY, day.alias("since")).unionByName(profiles.select(*KEY, F.lit(0).alias("since")))
-    grid = seen.groupBy(*KEY).agg(F.min("since").alias("since")).where(F.col("since") < days).select(
-        *KEY, F.explode(F.sequence("since", F.lit(days - 1))).alias("d"))
-    if any(r.get("type") == "event" for s in segments for r in s.rules):
-        parts = (known.select(*KEY, F.explode(_contributions(segments, first_ms, days)).alias("c")).select(*KEY, "c.*")
-                 .groupBy(*KEY, "rule", "a", "b").agg(
-                     F.count("*").alias("n"), F.count("x").alias("nx"), F.sum("x").alias("sum"), F.min("x").alias("min"),
-                     F.max("x").alias("max"), F.collect_set("u").alias("texts")))
-        values = (parts.withColumn("d", F.explode(F.sequence("a", "b"))).groupBy(*KEY, "d", "rule").agg(
-            F.struct(F.sum("n").cast("double").alias("COUNT"), F.sum("sum").alias("SUM"), F.min("min").alias("MIN"),
-                     F.max("max").alias("MAX"), F.try_divide(F.sum("sum"), F.sum("nx")).alias("AVG"),
-                     F.size(F.array_distinct(F.flatten(F.collect_list("texts")))).cast("double").alias("UNIQUE")).alias("v"))
-            .groupBy(*KEY, "d").agg(F.map_from_entries(F.collect_list(F.struct("rule", "v"))).alias("values")))
-        grid = grid.join(values, [*KEY, "d"], "left")
-    grid = grid.join(profiles.dropDuplicates(list(KEY)).select(*KEY, J.parse("props").alias("_pp")), list(KEY), "left")
     now = F.lit(first_ms) + (F.col("d") + 1) * F.lit(DAY_MS)
-    hits, number = [], 0
+    of_rule = lambda number, name: F.when(F.col("rule") == number, F.col(name))
+    sums, stored, hits, number = [F.max(F.col("rule") == _SEEN).alias("_known")], [], [], 0
     for s in segments:
         tests = []
         for rule in s.rules:
             if rule.get("type") == "event":
-                kind = str(rule.get("aggregation", "COUNT")).upper()
-                value = F.col("values")[F.lit(number)][kind]
+                kind, name = str(rule.get("aggregation", "COUNT")).upper(), f"_e{number}"
+                sums.append({
+                    "COUNT": lambda n: F.sum(of_rule(n, "n")).cast("double"), "SUM": lambda n: F.sum(of_rule(n, "sum")),
+                    "MIN": lambda n: F.min(of_rule(n, "min")), "MAX": lambda n: F.max(of_rule(n, "max")),
+                    "AVG": lambda n: F.try_divide(F.sum(of_rule(n, "sum")), F.sum(of_rule(n, "nx"))),
+                    "UNIQUE": lambda n: F.size(F.array_distinct(F.flatten(F.collect_list(of_rule(n, "texts"))))).cast("double"),
+                }[kind](number).alias(name))
                 number += 1
-                if kind in ("COUNT", "SUM", "UNIQUE"):
-                    value = F.coalesce(value, F.lit(0.0))
+                value = F.coalesce(name, F.lit(0.0)) if kind in ("COUNT", "SUM", "UNIQUE") else F.col(name)
                 tests.append(PR.compare(rule.get("comparisonOp", "EQ"), value, rule.get("comparisonValue")))
+                continue
+            name, op, wanted = f"_p{len(stored)}", rule.get("operator", "EQ"), rule.get("value")
+            value = J.member(F.col("_pp"), rule.get("property", ""))
+            if op.upper() == "IN_RECENT_DAYS":  # the one test that depends on the day
+                stored.append(J.as_number(value).alias(name))
+                tests.append(PR.compare("GTE", F.col(name), now - float(wanted) * DAY_MS))
             else:
-                tests.append(_value_test(J.member(F.col("_pp"), rule.get("property", "")), rule.get("operator", "EQ"),
-                                         rule.get("value"), now))
+                stored.append(_value_test(value, op, wanted, 0).alias(name))
+                tests.append(F.coalesce(name, F.lit(False)))
+            sums.append(F.max(name).alias(name))
         ours = F.lit(True) if s.project_id is None else F.col("project_id") == s.project_id
         hits.append(F.when(ours & functools.reduce(operator.or_ if s.logic == "OR" else operator.and_, tests), F.lit(s.segment_id)))
+
+    texts = any(str(r.get("aggregation")).upper() == "UNIQUE" for s in segments for r in s.rules)
+    known = events.where(F.col("profile_id").isNotNull()).withColumn("_pv", J.parse("props"))
+    parts = (known.select(*KEY, F.explode(_contributions(segments, first_ms, days)).alias("c")).select(*KEY, "c.*")
+             .groupBy(*KEY, "rule", "a", "b").agg(
+                 F.count("*").alias("n"), F.count("x").alias("nx"), F.sum("x").alias("sum"), F.min("x").alias("min"),
+                 F.max("x").alias("max"), *([F.collect_set("u").alias("texts")] if texts else [])))
+    parts = parts.withColumn("a", F.when(F.col("rule") == _SEEN, F.col("min").cast("int")).otherwise(F.col("a")))
+    own = profiles.dropDuplicates(list(KEY)).withColumn("_pp", J.parse("props")).select(
+        *KEY, F.lit(_SEEN).alias("rule"), F.lit(0).alias("a"), F.lit(days - 1).alias("b"), *stored)
+    # With a number given, Spark doesn't merge these partitions, whose rows are about to multiply.
+    together = parts.where("a <= b").unionByName(own, allowMissingColumns=True).repartition(
+        int(spark.conf.get("spark.sql.shuffle.partitions")), *KEY)
+    grid = together.withColumn("d", F.explode(F.sequence("a", "b"))).groupBy(*KEY, "d").agg(*sums).where("_known")
     found = grid.select(*KEY, "d", F.explode(F.array_compact(F.array(*hits, F.lit(None).cast("string")))).alias("segment_id"))
     return found.select("segment_id", F.date_add(F.lit(first_day), F.col("d")).alias("day"), *KEY)
 

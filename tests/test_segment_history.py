@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -43,6 +44,13 @@ def test_saved_segments(spark, folder, tmp_path):
     assert sizes.count() == 92 * defs.count() and sizes.agg(F.sum("members")).first()[0] == history.count()
 
 
+def test_rows_per_day_are_not_shuffled(spark, capsys):
+    """Sums are brought together by profile before they are copied to the days."""
+    segments.segment_membership_history(spark, data_dir("sf0.001")).explain()
+    plan = capsys.readouterr().out
+    assert "hashpartitioning(project_id" in plan and not re.search(r"hashpartitioning\([^)]*\bd#", plan)
+
+
 def test_all_kinds_of_rules(spark):
     """Averages, extremes, distinct texts and dates, which can't be subtracted from a sum."""
     base = data_dir("sf0.01")
